@@ -143,3 +143,59 @@ def check_unique_keys(tables: dict, nulls_distinct: bool = True) -> DataFrame:
             F.lit(table).alias("table_name"), F.lit(column).alias("key_name"), "key_value", "n"
         ))
     return reduce(DataFrame.unionByName, parts)
+
+
+def clean_tables(tables: dict, target: str) -> DataFrame:
+    """Split every stored table into kept and quarantined rows below `target`.
+
+    Identical repeated rows collapse to one. Of the distinct rows, a row is
+    quarantined when a row rule or a reference check reports its key (parents taken
+    from the raw tables) or when another distinct row shares its primary key; it is
+    written with the rules it breaks. Returns per table: rows_in, rows_kept,
+    rows_quarantined and duplicates_dropped, read back from the written folders.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    reports = check_row_constraints(tables).select("table_name", "row_key", "column_name", "rule").unionByName(
+        check_foreign_keys(tables).select("table_name", "row_key", "column_name", F.lit("reference").alias("rule"))
+    )
+    flagged = reports.groupBy("table_name", "row_key").agg(
+        F.array_sort(F.collect_set(F.struct("column_name", "rule"))).alias("rules")
+    )
+    counts = []
+    for table in STORED_TABLES:
+        raw = tables[table]
+        key = primary_key(table)
+        distinct_rows = raw.distinct()
+        shared = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1) \
+            .select(key, F.lit(True).alias("_shared"))
+        rules = flagged.filter(F.col("table_name") == table).select(F.col("row_key").alias("_row_key"), "rules")
+        marked = (
+            distinct_rows.withColumn("_row_key", F.col(key).cast("string"))
+            .join(rules, "_row_key", "left")
+            .join(shared, key, "left")
+            .withColumn("rules", F.when(
+                F.coalesce("_shared", F.lit(False)),
+                F.array_union(F.coalesce("rules", F.array().cast(flagged.schema["rules"].dataType)),
+                              F.array(F.struct(F.lit(key).alias("column_name"), F.lit("primary_key").alias("rule")))),
+            ).otherwise(F.col("rules")))
+        )
+        bad = F.col("rules").isNotNull() | F.col(key).isNull()
+        kept = marked.filter(~bad).select(*raw.columns)
+        quarantined = marked.filter(bad).select(*raw.columns, F.coalesce("rules", F.array(
+            F.struct(F.lit(key).alias("column_name"), F.lit("not_null").alias("rule")))).alias("rules"))
+        kept.write.mode("errorifexists").parquet(f"{target}/kept/{table}")
+        quarantined.write.mode("errorifexists").parquet(f"{target}/quarantined/{table}")
+        rows_in = raw.agg(F.count(F.lit(1)).alias("rows_in"))
+        rows_kept = spark.read.parquet(f"{target}/kept/{table}").agg(F.count(F.lit(1)).alias("rows_kept"))
+        rows_q = spark.read.parquet(f"{target}/quarantined/{table}").agg(F.count(F.lit(1)).alias("rows_quarantined"))
+        counts.append(
+            rows_in.crossJoin(rows_kept).crossJoin(rows_q).select(
+                F.lit(table).alias("table_name"),
+                F.col("rows_in").cast("long"),
+                F.col("rows_kept").cast("long"),
+                F.col("rows_quarantined").cast("long"),
+                (F.col("rows_in") - F.col("rows_kept") - F.col("rows_quarantined")).cast("long")
+                .alias("duplicates_dropped"),
+            )
+        )
+    return reduce(DataFrame.unionByName, counts)

@@ -249,3 +249,17 @@ def commands_of(parsed: DataFrame, kind: str) -> DataFrame:
     return parsed.filter(F.col("kind") == kind).select(
         "seq", "received_at", gate_status().alias("gate"), *COMMAND_FIELDS[kind]
     )
+
+
+def late_requests(write_request: DataFrame) -> DataFrame:
+    """Requests received before some request with a lower seq, and by how long (whole
+    microseconds after this request the latest earlier-seq request was received)."""
+    from brigade.functions.ordered import running_aggregate
+
+    requests = distinct_requests(write_request).select(
+        "seq", "received_at", F.unix_micros(F.col("received_at").cast("timestamp")).alias("_us")
+    )
+    latest = running_aggregate(requests, "_us", "seq", "_latest_before", how="max", inclusive=False)
+    return latest.filter(F.col("_latest_before") > F.col("_us")).select(
+        "seq", "received_at", (F.col("_latest_before") - F.col("_us")).cast("long").alias("lateness_us")
+    )

@@ -29,3 +29,10 @@ def check_unique_keys_strict(spark: SparkSession, location: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
     """Stored references that point at no parent row."""
     return Q.check_foreign_keys(_stored(spark, location))
+
+
+def clean_restaurant_tables(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Write kept and quarantined rows of every stored table and report the counts."""
+    from brigade.runtime import new_run_folder
+
+    return Q.clean_tables(_stored(spark, location), target or new_run_folder(spark, "clean_tables"))

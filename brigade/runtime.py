@@ -5,6 +5,7 @@ Jobs that cut lineage or write results use the shared folder the cluster names i
 can be replaced without losing finished work.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,22 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when the session names none."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    """The cluster's shared checkpoint folder.
+
+    Taken from `spark.checkpoint.dir`, else from a checkpoint folder already set on
+    the context. Only a local-mode session (one machine, as in tests) without either
+    gets a fresh temporary folder; a cluster session without one is an error.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_SETTING} is not set; name a shared folder for the cluster"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_SETTING} is not set; name a shared folder for the cluster")
+        root = tempfile.mkdtemp(prefix="brigade-checkpoints-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -12,3 +12,14 @@ def write_json_documents(df: DataFrame, path: str, mode: str = "errorifexists")
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> None:
     """Write a typed copy of a table."""
     df.write.mode(mode).format(fmt).save(path)
+
+
+def write_result(outcomes: DataFrame, tables: dict, target: str) -> dict:
+    """Write a write job's outcomes and changed tables below `target`, one folder each,
+    and return the folder of each."""
+    paths = {"outcomes": f"{target}/outcomes"}
+    outcomes.write.mode("errorifexists").parquet(paths["outcomes"])
+    for name, df in tables.items():
+        paths[name] = f"{target}/{name}"
+        df.write.mode("errorifexists").parquet(paths[name])
+    return paths

@@ -1,0 +1,24 @@
+"""Structured Streaming jobs.
+
+Each job reads tables as file streams, keeps its progress in a checkpoint folder
+below its target and writes every micro-batch idempotently (a replayed batch id
+overwrites its own output), so a restart resumes without losing or repeating rows.
+A job run with the same target continues where the last run stopped.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from brigade.sources.schemas import SCHEMAS
+
+
+def read_stream(spark: SparkSession, location: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files of table `name` in folder `location` (files named
+    `<name>.parquet`, or any Parquet files when `location` is the table's own folder)."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
+
+
+def batch_folder(root: str, batch_id: int) -> str:
+    return f"{root}/batch_id={batch_id}"
