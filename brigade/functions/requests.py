@@ -1,11 +1,13 @@
 """Reading fields of JSON request bodies.
 
-A body is parsed once into a VARIANT (null when it is not valid JSON). A field keeps
-its JSON type, so a number sent as text can be told from a number, a fraction from
-an integer and a boolean from both. Every helper returns a column expression.
+A body is parsed once into a VARIANT (null when it is not valid JSON). Each field is
+then extracted once into three columns: its JSON type, its numeric value and its text
+value. A field keeps its JSON type, so a number sent as text can be told from a
+number, a fraction from an integer and a boolean from both. The rule helpers below
+work on those extracted columns, so the body is never navigated twice for a field.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BODY = "_body"
@@ -28,40 +30,47 @@ def body_is_object(v: str = BODY) -> Column:
     return F.coalesce(F.startswith(F.expr(f"schema_of_variant({v})"), F.lit("OBJECT")), F.lit(False))
 
 
-def _path(name: str) -> str:
-    return f"$.{name}" if name else "$"
+def extract_fields(df: DataFrame, fields, v: str = BODY) -> DataFrame:
+    """Add, per field, its JSON type (_t_f: BIGINT, DECIMAL(p,s), DOUBLE, STRING,
+    BOOLEAN, VOID for null, OBJECT<...>, ARRAY<...>; null when missing), its value
+    as a decimal (_n_f) and as text (_s_f)."""
+    cols = []
+    for f in fields:
+        cols += [
+            F.expr(f"schema_of_variant(variant_get({v}, '$.{f}'))").alias(f"_t_{f}"),
+            F.expr(f"try_variant_get({v}, '$.{f}', 'decimal(38,6)')").alias(f"_n_{f}"),
+            F.expr(f"try_variant_get({v}, '$.{f}', 'string')").alias(f"_s_{f}"),
+        ]
+    return df.select("*", *cols)
 
 
-def json_type(name: str, v: str = BODY) -> Column:
-    """JSON type of a field: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID (null),
-    OBJECT<...>, ARRAY<...>; null when the field is missing."""
-    return F.expr(f"schema_of_variant(variant_get({v}, '{_path(name)}'))")
+def whole_number(type_col: Column, number: Column, low: int, high: int) -> Column:
+    """A JSON integer, or a number or numeric text of integer value, within
+    [low, high]; null otherwise (fractions, words, booleans, objects, null)."""
+    plain = (type_col.isin(*INTEGER_TYPES) | type_col.startswith("DECIMAL") | (type_col == "DOUBLE")
+             | (type_col == "FLOAT") | (type_col == "STRING"))
+    ok = plain & number.isNotNull() & (number == F.floor(number)) & (number >= low) & (number <= F.lit(high))
+    return F.when(ok, number.cast("decimal(38,0)"))
 
 
-def integer_value(name: str, v: str = BODY) -> Column:
-    """The field as a whole number when it is an integer or a numeric text of integer
-    value; null otherwise (fractions, words, booleans, objects, null)."""
-    t = json_type(name, v)
-    number = F.expr(f"try_variant_get({v}, '{_path(name)}', 'decimal(38,6)')")
-    plain = t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT") | (t == "STRING")
-    whole = plain & number.isNotNull() & (number == F.floor(number))
-    in_range = F.abs(number) <= F.lit(LONG_MAX)
-    return F.when(whole & in_range, number.cast("decimal(38,0)")).cast("long")
+def integer_value(name: str, low: int = -LONG_MAX, high: int = LONG_MAX) -> Column:
+    return whole_number(F.col(f"_t_{name}"), F.col(f"_n_{name}"), low, high).cast("long")
 
 
-def text_value(name: str, v: str = BODY) -> Column:
+def text_value(name: str) -> Column:
     """The field when it is a JSON string, else null."""
-    return F.when(json_type(name, v) == "STRING", F.expr(f"try_variant_get({v}, '{_path(name)}', 'string')"))
+    return F.when(F.col(f"_t_{name}") == "STRING", F.col(f"_s_{name}"))
 
 
-def is_missing_or_null(name: str, v: str = BODY) -> Column:
-    t = json_type(name, v)
+def is_missing_or_null(name: str) -> Column:
+    t = F.col(f"_t_{name}")
     return t.isNull() | (t == "VOID")
 
 
 def instant_value(text: Column) -> Column:
-    """An ISO 8601 text read as an instant: an offset converts to UTC, no offset means
-    UTC. Null when the text is not ISO 8601 or names no real date and time."""
+    """An ISO 8601 text read as an instant: an offset converts to UTC and no offset
+    means UTC (the session time zone must be UTC). Null when the text is not ISO 8601
+    or names no real date and time."""
     return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp").cast("timestamp_ntz"))
 
 

@@ -30,14 +30,14 @@ NOT_NULL_TIMES = {"branch": ("location",), "shift": ("start_time", "end_time"),
 
 # Value checks of the schema; a null value passes.
 VALUE_CHECKS = {
-    ("employee", "salary"): F.col("salary") > 0,
-    ("menu_dish", "price"): F.col("price") > 0,
-    ("dining_table", "capacity"): F.col("capacity") > 0,
-    ("ingredient", "stock_quantity"): F.col("stock_quantity") >= 0,
-    ("order_item", "quantity"): F.col("quantity") > 0,
-    ("payment", "amount"): F.col("amount") > 0,
-    ("dining_table", "status"): F.col("status").isin("Available", "Occupied", "Reserved"),
-    ("payment", "method"): F.col("method").isin("Cash", "Card", "Online"),
+    ("employee", "salary"): lambda c: c > 0,
+    ("menu_dish", "price"): lambda c: c > 0,
+    ("dining_table", "capacity"): lambda c: c > 0,
+    ("ingredient", "stock_quantity"): lambda c: c >= 0,
+    ("order_item", "quantity"): lambda c: c > 0,
+    ("payment", "amount"): lambda c: c > 0,
+    ("dining_table", "status"): lambda c: c.isin("Available", "Occupied", "Reserved"),
+    ("payment", "method"): lambda c: c.isin("Cash", "Card", "Online"),
 }
 
 # Foreign keys as (child table, column, parent table, parent key).
@@ -74,7 +74,7 @@ def row_rules(table: str):
             rules.append((name, "max_length", F.coalesce(F.length(name) > limit, F.lit(False))))
     for (t, name), ok in VALUE_CHECKS.items():
         if t == table:
-            rules.append((name, "check", F.coalesce(~ok, F.lit(False))))
+            rules.append((name, "check", F.coalesce(~ok(F.col(name)), F.lit(False))))
     return rules
 
 

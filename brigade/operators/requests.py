@@ -14,14 +14,22 @@ from brigade.functions.requests import (
     BODY,
     EMAIL_SHAPE,
     INT_MAX,
+    LONG_MAX,
     body_is_object,
+    extract_fields,
     instant_value,
     integer_value,
     is_missing_or_null,
-    json_type,
     parse_body,
     path_integer,
     text_value,
+    whole_number,
+)
+
+BODY_FIELDS = (
+    "customer_id", "employee_id", "order_id", "table_id", "method", "status", "access_level",
+    "reservation_time", "start_time", "end_time", "quantity", "name", "username", "password_hash",
+    "phone", "email",
 )
 
 KINDS = (
@@ -73,8 +81,8 @@ def audit_permissions(write_request: DataFrame) -> DataFrame:
 
 
 def _id_ok(name):
-    value = integer_value(name)
-    return value, value.isNotNull() & (value >= 1)
+    value = integer_value(name, 1)
+    return value, value.isNotNull()
 
 
 def _enum_ok(name, allowed):
@@ -109,6 +117,7 @@ def parse_requests(write_request: DataFrame) -> DataFrame:
     JSON numbers or numeric texts of integer value; ids must be at least 1.
     """
     df = distinct_requests(write_request).withColumn(BODY, parse_body("body"))
+    df = extract_fields(df, BODY_FIELDS).withColumn("_is_object", body_is_object())
     kind = F.col("kind")
 
     customer_id, customer_ok = _id_ok("customer_id")
@@ -122,8 +131,8 @@ def parse_requests(write_request: DataFrame) -> DataFrame:
     start_time, start_ok = _instant_ok("start_time")
     end_time, end_ok = _instant_ok("end_time")
     end_after_start = end_ok & (~start_ok | (end_time > start_time))
-    quantity = integer_value("quantity")
-    quantity_ok = quantity.isNotNull() & (quantity >= 0) & (quantity <= INT_MAX)
+    quantity = integer_value("quantity", 0, INT_MAX)
+    quantity_ok = quantity.isNotNull()
     name, name_ok = _text_ok("name", 1, 100)
     username, username_ok = _text_ok("username", 1, 50)
     password_hash, password_ok = _text_ok("password_hash", 1, 1 << 30)
@@ -143,23 +152,12 @@ def parse_requests(write_request: DataFrame) -> DataFrame:
         ),
     )
 
-    def whole(type_col, number_col, high):
-        plain = (
-            type_col.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | type_col.startswith("DECIMAL")
-            | (type_col == "DOUBLE") | (type_col == "FLOAT") | (type_col == "STRING")
-        )
-        return F.when(
-            plain & number_col.isNotNull() & (number_col == F.floor(number_col))
-            & (number_col >= 1) & (number_col <= F.lit(high)),
-            number_col.cast("decimal(38,0)"),
-        )
-
     typed_items = F.transform(
         "_items",
         lambda e: F.struct(
-            F.when(e["is_object"], whole(e["dish_type"], e["dish_number"], 9_223_372_036_854_775_807))
+            F.when(e["is_object"], whole_number(e["dish_type"], e["dish_number"], 1, LONG_MAX))
             .cast("long").alias("dish_id"),
-            F.when(e["is_object"], whole(e["quantity_type"], e["quantity_number"], INT_MAX))
+            F.when(e["is_object"], whole_number(e["quantity_type"], e["quantity_number"], 1, INT_MAX))
             .cast("int").alias("quantity"),
         ),
     )
@@ -186,7 +184,7 @@ def parse_requests(write_request: DataFrame) -> DataFrame:
         failed = F.array_compact(F.array(*[F.when(~ok, F.lit(field)) for field, ok in rules]))
         errors = F.when(kind == k, failed).otherwise(errors)
     errors = F.when(~kind.isin(*KINDS), F.array(F.lit("kind"))).otherwise(errors)
-    errors = F.when(~body_is_object(), F.array(F.lit("body"))).otherwise(F.array_sort(F.array_distinct(errors)))
+    errors = F.when(~F.col("_is_object"), F.array(F.lit("body"))).otherwise(F.array_sort(F.array_distinct(errors)))
 
     return df.select(
         "seq", "received_at", "kind", permission_status().alias("access_status"),

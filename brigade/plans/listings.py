@@ -158,3 +158,128 @@ def ingredient_demand(spark: SparkSession, location: str) -> DataFrame:
 def reservation_clashes(spark: SparkSession, location: str) -> DataFrame:
     """Tables booked more than once for the same time."""
     return L.reservation_clashes(*_t(spark, location, "reservation"))
+
+
+# DuckDB statements of the same results over views named like the tables; tests
+# compare each job with its statement.
+
+LIST_ORDERS_SQL = """
+SELECT o.order_id, o.order_time, o.customer_id, g.name AS customer_name, o.employee_id, e.name AS employee_name
+FROM guest_order o JOIN guest g USING (customer_id) JOIN employee e USING (employee_id)
+"""
+
+LIST_ORDERS_FOR_CUSTOMER_DAY_SQL = LIST_ORDERS_SQL + """
+WHERE o.customer_id = 1 AND o.order_time >= TIMESTAMP '2025-06-14' AND o.order_time < TIMESTAMP '2025-06-15'
+"""
+
+LIST_PAYMENTS_SQL = """
+SELECT p.payment_id, p.order_id, p.amount, p.method, o.order_time, o.customer_id, g.name AS customer_name
+FROM payment p JOIN guest_order o USING (order_id) JOIN guest g ON g.customer_id = o.customer_id
+"""
+
+LIST_PAYMENTS_BY_METHOD_SQL = LIST_PAYMENTS_SQL + " WHERE p.method = 'Cash'"
+
+SEARCH_CUSTOMERS_SQL = """
+SELECT customer_id, name, phone, email, created_at FROM guest
+WHERE contains(lower(name), 'ka') OR contains(lower(phone), 'ka') OR contains(lower(email), 'ka')
+ORDER BY customer_id LIMIT 20 OFFSET 40
+"""
+
+CUSTOMER_PAGE_INFO_SQL = """
+SELECT 3 AS page, 20 AS "limit", count(*)::BIGINT AS total, ceil(count(*) / 20.0)::BIGINT AS pages FROM guest
+WHERE contains(lower(name), 'ka') OR contains(lower(phone), 'ka') OR contains(lower(email), 'ka')
+"""
+
+LIST_RESERVATIONS_SQL = """
+SELECT r.reservation_id, r.reservation_time, r.customer_id, g.name AS customer_name, g.phone AS customer_phone,
+       r.table_id, t.capacity, t.status AS table_status
+FROM reservation r JOIN guest g USING (customer_id) JOIN dining_table t USING (table_id)
+"""
+
+LIST_TABLES_SQL = """
+SELECT t.table_id, t.capacity, t.status, t.branch_id, b.name AS branch_name
+FROM dining_table t JOIN branch b USING (branch_id)
+"""
+
+LIST_INVENTORY_SQL = """
+SELECT ingredient_id, name AS ingredient_name, stock_quantity AS quantity, supplier_id, supplier_name, supplier_phone
+FROM ingredient WHERE stock_quantity IS NOT NULL
+"""
+
+LOW_STOCK_SQL = """
+SELECT ingredient_id, name AS ingredient_name, stock_quantity AS quantity, supplier_name, supplier_phone
+FROM ingredient WHERE stock_quantity <= 10
+"""
+
+LIST_DISHES_SQL = """
+SELECT dish_id, dish_name, price, category_id, category_name, menu_id, menu_name FROM menu_dish
+"""
+
+LIST_CATEGORIES_SQL = """
+SELECT category_id, arg_min(category_name, dish_id) AS category_name, arg_min(menu_id, dish_id) AS menu_id,
+       arg_min(menu_name, dish_id) AS menu_name
+FROM menu_dish GROUP BY category_id
+"""
+
+LIST_SHIFTS_SQL = """
+SELECT s.shift_id, s.start_time, s.end_time, s.employee_id, e.name AS employee_name, e.role_name,
+       b.name AS branch_name
+FROM shift s JOIN employee e USING (employee_id) JOIN branch b ON b.branch_id = e.branch_id
+"""
+
+LIST_SHIFTS_FOR_EMPLOYEE_SQL = LIST_SHIFTS_SQL + " WHERE s.employee_id = 7"
+
+ORDERS_AFTER_SQL = "SELECT * FROM guest_order WHERE order_time > TIMESTAMP '2025-12-01 00:00:00'"
+
+DISHES_BY_PREFIX_SQL = "SELECT * FROM menu_dish WHERE starts_with(lower(dish_name), 'cr')"
+
+EMPLOYEES_BY_NAME_SQL = """
+SELECT lower(rtrim(name)) AS name_key, min(employee_id) AS employee_id, arg_min(name, employee_id) AS name,
+       arg_min(role_name, employee_id) AS role_name, arg_min(role_id, employee_id) AS role_id,
+       arg_min(branch_id, employee_id) AS branch_id
+FROM employee GROUP BY lower(rtrim(name))
+"""
+
+CUSTOMER_KEYS_IN_ORDERS_SQL = """
+SELECT k.key, g.customer_id IS NOT NULL AS found, g.name
+FROM (SELECT DISTINCT customer_id AS key FROM guest_order) k LEFT JOIN guest g ON g.customer_id = k.key
+"""
+
+DISH_KEYS_IN_ORDER_LINES_SQL = """
+SELECT k.key, d.dish_id IS NOT NULL AS found, d.dish_name, d.price
+FROM (SELECT DISTINCT dish_id AS key FROM order_item) k LEFT JOIN menu_dish d ON d.dish_id = k.key
+"""
+
+PAYMENT_DETAIL_SQL = """
+SELECT p.payment_id, p.amount, p.method, p.order_id, o.order_time, o.customer_id, g.name AS customer_name,
+       g.phone, g.email, e.name AS employee_name
+FROM payment p JOIN guest_order o USING (order_id) JOIN guest g ON g.customer_id = o.customer_id
+JOIN employee e ON e.employee_id = o.employee_id
+"""
+
+OVERLAPPING_STORED_SHIFTS_SQL = """
+SELECT a.employee_id, a.shift_id AS shift_id_a, b.shift_id AS shift_id_b
+FROM shift a JOIN shift b ON a.employee_id = b.employee_id AND a.shift_id < b.shift_id
+ AND a.start_time < b.end_time AND b.start_time < a.end_time
+"""
+
+INGREDIENT_DEMAND_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_item WHERE quantity >= 1),
+bridge AS (SELECT DISTINCT dish_id, unnest(ingredient_ids) AS ingredient_id FROM menu_dish)
+SELECT l.order_id, l.order_item_id, b.ingredient_id, i.name AS ingredient_name, l.quantity AS needed
+FROM lines l JOIN menu_dish d USING (dish_id) JOIN bridge b ON b.dish_id = l.dish_id
+JOIN ingredient i ON i.ingredient_id = b.ingredient_id
+"""
+
+RESERVATION_CLASHES_SQL = """
+SELECT table_id, reservation_time, count(*)::BIGINT AS bookings, min(reservation_id) AS first_reservation_id
+FROM reservation GROUP BY table_id, reservation_time HAVING count(*) > 1
+"""
+
+CUSTOMERS_BY_PHONE_SQL = """
+WITH asked AS (
+  SELECT DISTINCT rtrim(json_extract_string(body, '$.phone')) AS phone FROM write_request
+  WHERE kind = 'create_customer' AND json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    AND json_type(body::JSON, '$.phone') = 'VARCHAR' AND json_extract_string(body, '$.phone') <> '')
+SELECT g.* FROM guest g WHERE rtrim(g.phone) <> '' AND rtrim(g.phone) IN (SELECT phone FROM asked)
+"""

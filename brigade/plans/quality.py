@@ -36,3 +36,55 @@ def clean_restaurant_tables(spark: SparkSession, location: str, target: str | No
     from brigade.runtime import new_run_folder
 
     return Q.clean_tables(_stored(spark, location), target or new_run_folder(spark, "clean_tables"))
+
+
+# DuckDB statements of the same results over views named like the tables.
+
+CHECK_UNIQUE_KEYS_SQL = """
+WITH k AS (
+  SELECT 'branch' AS table_name, 'branch_id' AS key_name, CAST(branch_id AS VARCHAR) AS key_value FROM branch
+  UNION ALL SELECT 'employee', 'employee_id', CAST(employee_id AS VARCHAR) FROM employee
+  UNION ALL SELECT 'menu_dish', 'dish_id', CAST(dish_id AS VARCHAR) FROM menu_dish
+  UNION ALL SELECT 'ingredient', 'ingredient_id', CAST(ingredient_id AS VARCHAR) FROM ingredient
+  UNION ALL SELECT 'dining_table', 'table_id', CAST(table_id AS VARCHAR) FROM dining_table
+  UNION ALL SELECT 'guest', 'customer_id', CAST(customer_id AS VARCHAR) FROM guest
+  UNION ALL SELECT 'guest_order', 'order_id', CAST(order_id AS VARCHAR) FROM guest_order
+  UNION ALL SELECT 'order_item', 'order_item_id', CAST(order_item_id AS VARCHAR) FROM order_item
+  UNION ALL SELECT 'payment', 'payment_id', CAST(payment_id AS VARCHAR) FROM payment
+  UNION ALL SELECT 'reservation', 'reservation_id', CAST(reservation_id AS VARCHAR) FROM reservation
+  UNION ALL SELECT 'shift', 'shift_id', CAST(shift_id AS VARCHAR) FROM shift
+  UNION ALL SELECT 'guest', 'phone', lower(rtrim(phone)) FROM guest
+  UNION ALL SELECT 'guest', 'email', lower(rtrim(email)) FROM guest
+  UNION ALL SELECT 'payment', 'order_id', CAST(order_id AS VARCHAR) FROM payment)
+SELECT table_name, key_name, key_value, count(*)::BIGINT AS n FROM k WHERE key_value IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+WITH r AS (
+  SELECT 'employee' AS table_name, CAST(employee_id AS VARCHAR) AS row_key, 'branch_id' AS column_name,
+         branch_id AS v FROM employee WHERE branch_id NOT IN (SELECT branch_id FROM branch)
+  UNION ALL SELECT 'menu_dish', CAST(dish_id AS VARCHAR), 'branch_id', branch_id FROM menu_dish
+    WHERE branch_id NOT IN (SELECT branch_id FROM branch)
+  UNION ALL SELECT 'dining_table', CAST(table_id AS VARCHAR), 'branch_id', branch_id FROM dining_table
+    WHERE branch_id NOT IN (SELECT branch_id FROM branch)
+  UNION ALL SELECT 'guest_order', CAST(order_id AS VARCHAR), 'customer_id', customer_id FROM guest_order
+    WHERE customer_id NOT IN (SELECT customer_id FROM guest)
+  UNION ALL SELECT 'reservation', CAST(reservation_id AS VARCHAR), 'customer_id', customer_id FROM reservation
+    WHERE customer_id NOT IN (SELECT customer_id FROM guest)
+  UNION ALL SELECT 'guest_order', CAST(order_id AS VARCHAR), 'employee_id', employee_id FROM guest_order
+    WHERE employee_id NOT IN (SELECT employee_id FROM employee)
+  UNION ALL SELECT 'shift', CAST(shift_id AS VARCHAR), 'employee_id', employee_id FROM shift
+    WHERE employee_id NOT IN (SELECT employee_id FROM employee)
+  UNION ALL SELECT 'order_item', CAST(order_item_id AS VARCHAR), 'order_id', order_id FROM order_item
+    WHERE order_id NOT IN (SELECT order_id FROM guest_order)
+  UNION ALL SELECT 'payment', CAST(payment_id AS VARCHAR), 'order_id', order_id FROM payment
+    WHERE order_id NOT IN (SELECT order_id FROM guest_order)
+  UNION ALL SELECT 'order_item', CAST(order_item_id AS VARCHAR), 'dish_id', dish_id FROM order_item
+    WHERE dish_id NOT IN (SELECT dish_id FROM menu_dish)
+  UNION ALL SELECT 'reservation', CAST(reservation_id AS VARCHAR), 'table_id', table_id FROM reservation
+    WHERE table_id NOT IN (SELECT table_id FROM dining_table)
+  UNION ALL SELECT 'menu_dish', CAST(dish_id AS VARCHAR), 'ingredient_ids', x FROM
+    (SELECT dish_id, unnest(ingredient_ids) AS x FROM menu_dish) WHERE x NOT IN (SELECT ingredient_id FROM ingredient))
+SELECT DISTINCT table_name, row_key, column_name, v AS missing_value FROM r WHERE v IS NOT NULL
+"""

@@ -72,3 +72,101 @@ def unpaid_orders(spark: SparkSession, location: str) -> DataFrame:
 def approx_daily_customers(spark: SparkSession, location: str, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct customers per day."""
     return R.approx_daily_customers(*_t(spark, location, "guest_order"), relative_error)
+
+
+# DuckDB statements of the same results over views named like the tables; tests
+# compare each job with its statement.
+
+LINES_SQL = """
+  lines AS (
+    SELECT oi.order_item_id, oi.order_id, oi.dish_id, oi.quantity, d.price
+    FROM (SELECT DISTINCT * FROM order_item) oi JOIN menu_dish d USING (dish_id)
+    WHERE oi.quantity >= 1)"""
+
+SALES_SUMMARY_SQL = """
+WITH o AS (SELECT order_id FROM guest_order
+           WHERE order_time >= TIMESTAMP '2025-01-01' AND order_time < TIMESTAMP '2025-04-01')
+SELECT (SELECT count(DISTINCT order_id) FROM o)::BIGINT AS total_orders,
+       coalesce((SELECT sum(amount) FROM payment WHERE order_id IN (SELECT order_id FROM o)), 0)::DECIMAL(20,2)
+         AS total_revenue
+"""
+
+SALES_BY_METHOD_SQL = """
+WITH o AS (SELECT DISTINCT order_id FROM guest_order
+           WHERE order_time >= TIMESTAMP '2025-01-01' AND order_time < TIMESTAMP '2025-04-01'),
+p AS (SELECT CASE lower(trim(method)) WHEN 'cash' THEN 'Cash' WHEN 'card' THEN 'Card'
+             WHEN 'online' THEN 'Online' END AS method, amount
+      FROM payment WHERE order_id IN (SELECT order_id FROM o))
+SELECT method, count(*)::BIGINT AS transaction_count, coalesce(sum(amount), 0)::DECIMAL(20,2) AS method_revenue
+FROM p GROUP BY method
+"""
+
+DAILY_SALES_SUMMARY_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day
+              FROM range(DATE '2024-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)),
+o AS (SELECT order_id, CAST(order_time AS DATE) AS day FROM guest_order WHERE order_time IS NOT NULL),
+c AS (SELECT day, count(DISTINCT order_id) AS n FROM o GROUP BY day),
+r AS (SELECT o.day, sum(p.amount) AS rev FROM payment p JOIN (SELECT DISTINCT order_id, day FROM o) o USING (order_id)
+      GROUP BY o.day)
+SELECT days.day, coalesce(c.n, 0)::BIGINT AS total_orders, coalesce(r.rev, 0)::DECIMAL(20,2) AS total_revenue
+FROM days LEFT JOIN c USING (day) LEFT JOIN r USING (day)
+"""
+
+POPULAR_DISHES_SQL = f"""
+WITH {LINES_SQL},
+t AS (SELECT dish_id, sum(quantity) AS total_ordered, sum(quantity * price) AS total_revenue
+      FROM lines GROUP BY dish_id)
+SELECT t.dish_id, d.dish_name, d.price, d.category_name, t.total_ordered::BIGINT AS total_ordered,
+       t.total_revenue::DECIMAL(31,2) AS total_revenue
+FROM t JOIN menu_dish d USING (dish_id)
+ORDER BY t.total_ordered DESC, t.dish_id LIMIT 10
+"""
+
+POPULAR_DISHES_BY_BRANCH_SQL = f"""
+WITH {LINES_SQL},
+t AS (SELECT l.dish_id, d.branch_id, sum(l.quantity) AS total_ordered
+      FROM lines l JOIN menu_dish d USING (dish_id) GROUP BY l.dish_id, d.branch_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY branch_id ORDER BY total_ordered DESC, dish_id) AS rank FROM t)
+SELECT branch_id, rank::INTEGER AS rank, dish_id, total_ordered::BIGINT AS total_ordered FROM r WHERE rank <= 3
+"""
+
+INVENTORY_USAGE_SQL = f"""
+WITH {LINES_SQL},
+bridge AS (SELECT DISTINCT dish_id, unnest(ingredient_ids) AS ingredient_id FROM menu_dish),
+u AS (SELECT b.ingredient_id, sum(l.quantity) AS used FROM lines l JOIN bridge b USING (dish_id)
+      GROUP BY b.ingredient_id)
+SELECT i.ingredient_id, i.name AS ingredient_name, i.supplier_name, u.used::BIGINT AS estimated_units_used,
+       i.stock_quantity AS current_stock
+FROM u JOIN ingredient i USING (ingredient_id) WHERE i.stock_quantity IS NOT NULL
+"""
+
+ORDER_SUMMARY_SQL = f"""
+WITH {LINES_SQL}
+SELECT o.order_id, g.name, sum(l.quantity * l.price)::DECIMAL(31,2) AS total_amount
+FROM guest_order o JOIN lines l USING (order_id) JOIN guest g USING (customer_id)
+GROUP BY o.order_id, g.name
+"""
+
+ORDER_TOTALS_SQL = f"""
+WITH {LINES_SQL},
+v AS (SELECT order_id, sum(quantity * price) AS total FROM lines GROUP BY order_id)
+SELECT o.order_id, coalesce(v.total, 0)::DECIMAL(31,2) AS total FROM guest_order o LEFT JOIN v USING (order_id)
+"""
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH {LINES_SQL},
+v AS (SELECT order_id, sum(quantity * price) AS total FROM lines GROUP BY order_id),
+p AS (SELECT order_id, count(*) AS payment_count, coalesce(sum(amount), 0) AS paid FROM payment GROUP BY order_id)
+SELECT o.order_id, p.payment_count::BIGINT AS payment_count, p.paid::DECIMAL(20,2) AS paid,
+       coalesce(v.total, 0)::DECIMAL(31,2) AS current_total,
+       (p.paid - coalesce(v.total, 0))::DECIMAL(32,2) AS difference
+FROM guest_order o JOIN p USING (order_id) LEFT JOIN v USING (order_id)
+"""
+
+UNPAID_ORDERS_SQL = f"""
+WITH {LINES_SQL},
+v AS (SELECT order_id, sum(quantity * price) AS total FROM lines GROUP BY order_id)
+SELECT o.order_id, o.order_time, o.customer_id, v.total::DECIMAL(31,2) AS total
+FROM guest_order o JOIN v USING (order_id)
+WHERE v.total > 0 AND o.order_id NOT IN (SELECT order_id FROM payment)
+"""

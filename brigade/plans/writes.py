@@ -13,7 +13,7 @@ from brigade.operators import commands as W
 from brigade.operators import requests as Rq
 from brigade.operators.stock import apply_stock_commands, process_inventory as deduct_stock, with_stock
 from brigade.operators.listings import low_stock
-from brigade.runtime import new_run_folder
+from brigade.runtime import materialize, new_run_folder
 from brigade.sources.sinks import write_result
 from brigade.sources.tables import read_table
 
@@ -23,13 +23,14 @@ def _t(spark, location, *names):
 
 
 def _commands(spark, location, kind):
+    """The typed commands of one kind, parsed once and stored for the job's passes."""
     (write_request,) = _t(spark, location, "write_request")
-    return Rq.commands_of(Rq.parse_requests(write_request), kind)
+    return materialize(Rq.commands_of(Rq.parse_requests(write_request), kind))
 
 
 def _finish(spark, job, result, target):
     target = target or new_run_folder(spark, job)
-    paths = write_result(result.outcomes, result.tables, target)
+    paths = write_result(result.outcomes, result.tables, target, result.added)
     return spark.read.parquet(paths["outcomes"])
 
 
@@ -160,3 +161,28 @@ def transaction_log(spark: SparkSession, location: str) -> DataFrame:
                                         t["shift"]).outcomes,
     }
     return build_log(parsed, outcomes)
+
+
+# DuckDB statements of the same results over views named like the tables.
+
+AUDIT_PERMISSIONS_SQL = """
+SELECT seq, kind, (CASE
+  WHEN actor_type IS NULL THEN 401
+  WHEN kind = 'create_order' THEN CASE WHEN actor_type = 'employee' AND lower(actor_role) = 'waiter' THEN 200 ELSE 403 END
+  WHEN kind = 'create_payment' THEN CASE WHEN actor_type = 'employee' AND lower(actor_role) = 'cashier' THEN 200 ELSE 403 END
+  WHEN kind IN ('process_inventory', 'update_inventory')
+    THEN CASE WHEN actor_type = 'employee' AND lower(actor_role) = 'chef' THEN 200 ELSE 403 END
+  WHEN kind = 'create_shift' THEN CASE WHEN actor_type = 'admin' THEN 200 ELSE 403 END
+  WHEN kind = 'register_admin' THEN CASE WHEN actor_type = 'admin' AND actor_access_level = 'Super' THEN 200 ELSE 403 END
+  WHEN kind IN ('create_reservation', 'update_table_status', 'create_customer') THEN 200
+  ELSE 403 END)::INTEGER AS status
+FROM (SELECT DISTINCT * FROM write_request)
+"""
+
+LATE_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, received_at FROM write_request),
+m AS (SELECT seq, received_at, max(received_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        AS latest FROM r)
+SELECT seq, received_at, date_diff('microsecond', received_at, latest)::BIGINT AS lateness_us
+FROM m WHERE latest > received_at
+"""

@@ -39,10 +39,13 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into reliable checkpoint storage and cut its lineage.
+    """Compute `df` once into a Parquet table below the shared checkpoint folder and
+    read it back, cutting its lineage.
 
     Used where several outputs derive from one verdict, or an iterative job would
-    otherwise grow its plan every round.
+    otherwise grow its plan every round. The stored copy survives lost executors.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/brigade/stage-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -14,12 +14,15 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str
     df.write.mode(mode).format(fmt).save(path)
 
 
-def write_result(outcomes: DataFrame, tables: dict, target: str) -> dict:
+def write_result(outcomes: DataFrame, tables: dict, target: str, added: dict | None = None) -> dict:
     """Write a write job's outcomes and changed tables below `target`, one folder each,
-    and return the folder of each."""
+    and return the folder of each. A table that only grows (listed in `added`) gets
+    just its new rows, to be read together with the stored table; any other changed
+    table is written whole."""
+    added = added or {}
     paths = {"outcomes": f"{target}/outcomes"}
     outcomes.write.mode("errorifexists").parquet(paths["outcomes"])
     for name, df in tables.items():
         paths[name] = f"{target}/{name}"
-        df.write.mode("errorifexists").parquet(paths[name])
+        (added.get(name, df)).write.mode("errorifexists").parquet(paths[name])
     return paths
