@@ -186,3 +186,61 @@ m AS (SELECT seq, received_at, max(received_at) OVER (ORDER BY seq ROWS BETWEEN
 SELECT seq, received_at, date_diff('microsecond', received_at, latest)::BIGINT AS lateness_us
 FROM m WHERE latest > received_at
 """
+
+
+def _replay_into(spark, write_request, tables, admin, target):
+    from brigade.operators.replay import replay_log
+    from brigade.sources.sinks import write_table
+
+    replay = replay_log(write_request, tables, admin)
+    write_table(replay.outcomes, f"{target}/outcomes")
+    for name, df in replay.tables.items():
+        write_table(df, f"{target}/{name}")
+    return target
+
+
+def _stored_tables(spark, location):
+    from brigade.sources.schemas import STORED_TABLES
+
+    return {n: read_table(spark, location, n) for n in STORED_TABLES}
+
+
+def apply_request_log(spark: SparkSession, location: str, target: str | None = None,
+                      through_seq: int | None = None) -> DataFrame:
+    """Replay the request log in seq order across all kinds (optionally only up to
+    `through_seq`), write the outcomes and every resulting table below `target` and
+    return the outcomes (seq, kind, status, new_id)."""
+    target = target or new_run_folder(spark, "request_log")
+    (write_request,) = _t(spark, location, "write_request")
+    if through_seq is not None:
+        write_request = write_request.filter(F.col("seq") <= through_seq)
+    _replay_into(spark, write_request, _stored_tables(spark, location), None, target)
+    return spark.read.parquet(f"{target}/outcomes")
+
+
+def resume_log(spark: SparkSession, location: str, stopped: str, target: str | None = None) -> DataFrame:
+    """Continue a replay that stopped after the highest seq in `stopped` (the folder a
+    stopped run wrote), from the tables it wrote; write below `target` and return the
+    outcomes of both runs together."""
+    from brigade.sources.schemas import STORED_TABLES
+
+    target = target or new_run_folder(spark, "request_log_resumed")
+    done = spark.read.parquet(f"{stopped}/outcomes")
+    last = done.agg(F.max("seq")).first()[0]
+    (write_request,) = _t(spark, location, "write_request")
+    remaining = write_request.filter(F.col("seq") > F.lit(last)) if last is not None else write_request
+    tables = {n: spark.read.parquet(f"{stopped}/{n}") for n in STORED_TABLES}
+    _replay_into(spark, remaining, tables, spark.read.parquet(f"{stopped}/admin"), target)
+    return done.unionByName(spark.read.parquet(f"{target}/outcomes"))
+
+
+def resume_request_log(spark: SparkSession, location: str, stop_after: int | None = None) -> DataFrame:
+    """Stop a replay after `stop_after` (by default the middle seq of the log), resume
+    it from the tables the stopped run wrote and return all outcomes; they equal those
+    of one uninterrupted replay."""
+    if stop_after is None:
+        (write_request,) = _t(spark, location, "write_request")
+        stop_after = write_request.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    stopped = new_run_folder(spark, "request_log_stopped")
+    apply_request_log(spark, location, stopped, stop_after)
+    return resume_log(spark, location, stopped)

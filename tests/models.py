@@ -193,3 +193,133 @@ def apply_stock(deductions, settings, order_item, menu_dish, ingredient):
                 stock[i] = (stock.get(i) or 0) - n
             out[c["seq"]] = (200, sum(need.values()), 0)
     return out, stock
+
+
+def replay(commands_by_kind, t):
+    """The whole log in one seq order; `t` maps table names to lists of dicts."""
+    customers = {g["customer_id"] for g in t["guest"]}
+    phones = {fold(g["phone"]) for g in t["guest"] if g["phone"] is not None}
+    emails = {fold(g["email"]) for g in t["guest"] if g["email"] is not None}
+    next_customer = max(customers, default=0)
+    employees = {e["employee_id"] for e in t["employee"]}
+    dishes = {d["dish_id"]: d["price"] for d in t["menu_dish"]}
+    orders = {o["order_id"] for o in t["guest_order"]}
+    next_order = max(orders, default=0)
+    next_line = max([i["order_item_id"] for i in t["order_item"]], default=0)
+    lines = list(t["order_item"])
+    paid = {p["order_id"] for p in t["payment"]}
+    next_payment = max([p["payment_id"] for p in t["payment"]], default=0)
+    status = {d["table_id"]: d["status"] for d in t["dining_table"]}
+    next_booking = max([r["reservation_id"] for r in t["reservation"]], default=0)
+    held = {}
+    for s in t["shift"]:
+        held.setdefault(s["employee_id"], []).append((s["shift_id"], s["start_time"], s["end_time"]))
+    next_shift = max([s["shift_id"] for s in t["shift"]], default=0)
+    stock = {i["ingredient_id"]: i["stock_quantity"] for i in t["ingredient"]}
+    known_ingredients = set(stock)
+    recipe = {d["dish_id"]: sorted({x for x in (d["ingredient_ids"] or []) if x in known_ingredients})
+              for d in t["menu_dish"]}
+    usernames, next_admin = set(), 0
+
+    events = sorted(((c["seq"], kind, c) for kind, cs in commands_by_kind.items() for c in cs),
+                    key=lambda e: e[0])
+    out = {}
+    for seq, kind, c in events:
+        if c["gate"] is not None:
+            out[seq] = (c["gate"], None)
+            continue
+        if kind == "create_customer":
+            p, e = fold(c["phone"] or None), fold(c["email"] or None)
+            if (p is not None and p in phones) or (e is not None and e in emails):
+                out[seq] = (409, None)
+            else:
+                next_customer += 1
+                customers.add(next_customer)
+                phones.add(p) if p is not None else None
+                emails.add(e) if e is not None else None
+                out[seq] = (201, next_customer)
+        elif kind == "create_order":
+            if c["customer_id"] not in customers or c["employee_id"] not in employees or any(
+                    i["dish_id"] not in dishes for i in c["items"]):
+                out[seq] = (404, None)
+            else:
+                next_order += 1
+                orders.add(next_order)
+                for i in c["items"]:
+                    next_line += 1
+                    lines.append({"order_item_id": next_line, "order_id": next_order, "dish_id": i["dish_id"],
+                                  "quantity": i["quantity"]})
+                out[seq] = (201, next_order)
+        elif kind == "create_payment":
+            total = order_totals([x for x in lines if x["order_id"] == c["order_id"]], t["menu_dish"]).get(
+                c["order_id"], Decimal(0))
+            if c["order_id"] not in orders:
+                out[seq] = (404, None)
+            elif c["order_id"] in paid:
+                out[seq] = (409, None)
+            elif total <= 0:
+                out[seq] = (400, None)
+            elif total > Decimal("99999999.99"):
+                out[seq] = (500, None)
+            else:
+                next_payment += 1
+                paid.add(c["order_id"])
+                out[seq] = (201, next_payment)
+        elif kind == "update_table_status":
+            if c["path_id"] in status:
+                status[c["path_id"]] = c["new_status"]
+                out[seq] = (200, None)
+            else:
+                out[seq] = (404, None)
+        elif kind == "create_reservation":
+            if c["customer_id"] not in customers or c["table_id"] not in status:
+                out[seq] = (404, None)
+            elif status[c["table_id"]] != "Available":
+                out[seq] = (409, None)
+            else:
+                next_booking += 1
+                status[c["table_id"]] = "Reserved"
+                out[seq] = (201, next_booking)
+        elif kind == "create_shift":
+            if c["employee_id"] not in employees:
+                out[seq] = (404, None)
+                continue
+            mine = held.setdefault(c["employee_id"], [])
+            if any(s < c["end_time"] and c["start_time"] < e for _, s, e in mine):
+                out[seq] = (409, None)
+            else:
+                next_shift += 1
+                mine.append((next_shift, c["start_time"], c["end_time"]))
+                out[seq] = (201, next_shift)
+        elif kind == "update_inventory":
+            if stock.get(c["path_id"]) is None:
+                out[seq] = (404, None)
+            else:
+                stock[c["path_id"]] = c["quantity"]
+                out[seq] = (200, None)
+        elif kind == "process_inventory":
+            mine = [x for x in lines if x["order_id"] == c["path_id"]]
+            if not mine:
+                out[seq] = (404, None)
+                continue
+            need = {}
+            for x in distinct_rows(mine):
+                if x["quantity"] is None or x["quantity"] < 1:
+                    continue
+                for ing in recipe.get(x["dish_id"], []):
+                    need[ing] = need.get(ing, 0) + x["quantity"]
+            if any(n > (stock.get(i) or 0) for i, n in need.items()):
+                out[seq] = (409, None)
+            else:
+                for i, n in need.items():
+                    stock[i] = (stock.get(i) or 0) - n
+                out[seq] = (200, None)
+        elif kind == "register_admin":
+            name = fold(c["username"])
+            if name in usernames:
+                out[seq] = (409, None)
+            else:
+                usernames.add(name)
+                next_admin += 1
+                out[seq] = (201, next_admin)
+    return out, stock, status
