@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from brigade.operators import listings as L
 from brigade.operators.requests import parse_requests
-from brigade.functions.requests import BODY, body_is_object, parse_body, text_value
+from brigade.functions.requests import BODY, body_is_object, extract_fields, parse_body, text_value
 from brigade.sources.tables import read_table
 
 
@@ -96,8 +96,8 @@ def dishes_by_prefix(spark: SparkSession, location: str, prefix="cr") -> DataFra
 def signup_phones(write_request: DataFrame) -> DataFrame:
     """Phones given in customer sign-up requests: non-empty texts of JSON-object bodies."""
     bodies = write_request.filter(F.col("kind") == "create_customer").withColumn(BODY, parse_body("body"))
-    phone = text_value("phone")
-    return bodies.filter(body_is_object()).select(phone.alias("phone")).filter(
+    bodies = extract_fields(bodies.filter(body_is_object()), ["phone"])
+    return bodies.select(text_value("phone").alias("phone")).filter(
         F.col("phone").isNotNull() & (F.col("phone") != "")
     )
 
