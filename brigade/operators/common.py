@@ -4,16 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_lines(order_item: DataFrame) -> DataFrame:
-    """Order lines with identical repeated rows counted once."""
+def distinct_lines(order_item: DataFrame, by_order: bool = False) -> DataFrame:
+    """Order lines with identical repeated rows counted once.
+
+    With `by_order`, lines are first hash-partitioned by order_id: the duplicate
+    removal and every later per-order aggregation or join then share that one
+    shuffle of the largest table instead of shuffling it twice.
+    """
+    if by_order:
+        order_item = order_item.repartition("order_id")
     return order_item.dropDuplicates()
 
 
-def countable_lines(order_item: DataFrame, menu_dish: DataFrame) -> DataFrame:
+def countable_lines(order_item: DataFrame, menu_dish: DataFrame, by_order: bool = False) -> DataFrame:
     """Distinct order lines with a quantity of at least 1 and a known dish, carrying
     the dish's current price (null when the dish has no price)."""
     dishes = menu_dish.select("dish_id", "price")
-    lines = distinct_lines(order_item).filter(F.col("quantity") >= 1)
+    lines = distinct_lines(order_item.filter(F.col("quantity") >= 1), by_order)
     return lines.join(dishes, "dish_id")
 
 
@@ -31,7 +38,7 @@ def recipe_bridge(menu_dish: DataFrame, ingredient: DataFrame) -> DataFrame:
 def line_values(order_item: DataFrame, menu_dish: DataFrame) -> DataFrame:
     """Per order: the sum of quantity times current price over its countable lines,
     skipping null prices (null when nothing priced remains)."""
-    lines = countable_lines(order_item, menu_dish)
+    lines = countable_lines(order_item, menu_dish, by_order=True)
     return lines.groupBy("order_id").agg(
         F.sum(F.col("quantity") * F.col("price")).alias("total")
     )

@@ -21,7 +21,7 @@ def order_items(order_item: DataFrame, menu_dish: DataFrame) -> DataFrame:
     """Per order: its distinct lines whose dish exists, with current name and price and
     subtotal = quantity * price, sorted by order_item_id."""
     dishes = menu_dish.select("dish_id", "dish_name", "price")
-    lines = distinct_lines(order_item).join(dishes, "dish_id")
+    lines = distinct_lines(order_item, by_order=True).join(dishes, "dish_id")
     element = F.struct(
         "order_item_id",
         "dish_id",
