@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brigade.functions.text import fold
+from brigade.runtime import materialize
 from brigade.sources.schemas import SCHEMAS, STORED_TABLES, primary_key
 
 NAME_COLUMNS = ("name", "dish_name", "category_name", "menu_name", "supplier_name", "role_name")
@@ -158,9 +159,9 @@ def clean_tables(tables: dict, target: str) -> DataFrame:
     reports = check_row_constraints(tables).select("table_name", "row_key", "column_name", "rule").unionByName(
         check_foreign_keys(tables).select("table_name", "row_key", "column_name", F.lit("reference").alias("rule"))
     )
-    flagged = reports.groupBy("table_name", "row_key").agg(
+    flagged = materialize(reports.groupBy("table_name", "row_key").agg(
         F.array_sort(F.collect_set(F.struct("column_name", "rule"))).alias("rules")
-    )
+    ))
     counts = []
     for table in STORED_TABLES:
         raw = tables[table]
@@ -179,6 +180,7 @@ def clean_tables(tables: dict, target: str) -> DataFrame:
                               F.array(F.struct(F.lit(key).alias("column_name"), F.lit("primary_key").alias("rule")))),
             ).otherwise(F.col("rules")))
         )
+        marked = materialize(marked)
         bad = F.col("rules").isNotNull() | F.col(key).isNull()
         kept = marked.filter(~bad).select(*raw.columns)
         quarantined = marked.filter(bad).select(*raw.columns, F.coalesce("rules", F.array(

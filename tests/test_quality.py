@@ -73,3 +73,16 @@ def test_daily_customer_estimate_is_within_five_percent(spark, sf001):
         F.max(F.abs(F.col("customers_estimate") - F.col("exact")) / F.col("exact")).alias("e")).first().e
     assert worst <= 0.05
     assert estimate.count() == exact.count()
+
+
+def test_append_rows_assigns_keys_and_defaults(spark):
+    import datetime as dt
+
+    from brigade.sources.sinks import append_rows
+
+    guest = table(spark, "guest", [(4, "A", None, None, dt.datetime(2024, 1, 1)), (9, "B", "1", None, None)])
+    rows = spark.createDataFrame([(30, "C", None), (20, "D", "x@y.zz")], "seq bigint, name string, email string")
+    now = dt.datetime(2026, 3, 1, 12)
+    whole, new = append_rows(guest, rows, "customer_id", "seq", now)
+    assert sorted((r.customer_id, r.name, r.created_at) for r in new.collect()) == [(10, "D", now), (11, "C", now)]
+    assert whole.count() == 4 and whole.columns == guest.columns
