@@ -54,8 +54,14 @@ OPEN_TO_ANY_ACTOR = ("create_reservation", "update_table_status", "create_custom
 
 
 def distinct_requests(write_request: DataFrame) -> DataFrame:
-    """One row per seq; rows that share a seq are identical copies."""
-    return write_request.dropDuplicates(["seq"])
+    """One row per seq; rows that share a seq are identical copies.
+
+    The log is spread over as many partitions as the cluster has cores first: body
+    parsing, which follows, costs far more per row than its bytes suggest, so the
+    partitions must not be merged by size.
+    """
+    cores = write_request.sparkSession.sparkContext.defaultParallelism
+    return write_request.repartition(cores, "seq").dropDuplicates(["seq"])
 
 
 def permission_status() -> F.Column:

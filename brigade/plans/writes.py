@@ -25,7 +25,10 @@ def _t(spark, location, *names):
 def _commands(spark, location, kind):
     """The typed commands of one kind, parsed once and stored for the job's passes."""
     (write_request,) = _t(spark, location, "write_request")
-    return materialize(Rq.commands_of(Rq.parse_requests(write_request), kind))
+    # Copies of a request share its seq and kind, so filtering by kind before the
+    # deduplication keeps the same requests and parses only this kind's bodies.
+    of_kind = write_request.filter(F.col("kind") == kind)
+    return materialize(Rq.commands_of(Rq.parse_requests(of_kind), kind))
 
 
 def _finish(spark, job, result, target):
@@ -147,7 +150,7 @@ def transaction_log(spark: SparkSession, location: str) -> DataFrame:
     t = {n: read_table(spark, location, n) for n in (
         "guest", "employee", "menu_dish", "guest_order", "order_item", "payment", "dining_table",
         "reservation", "shift", "ingredient", "write_request")}
-    parsed = Rq.parse_requests(t["write_request"])
+    parsed = materialize(Rq.parse_requests(t["write_request"]))
     outcomes = {
         "CREATE_ORDER": W.place_orders(Rq.commands_of(parsed, "create_order"), t["guest"], t["employee"],
                                        t["menu_dish"], t["guest_order"], t["order_item"]).outcomes,
