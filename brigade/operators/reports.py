@@ -248,3 +248,28 @@ def approx_daily_customers(guest_order: DataFrame, relative_error: float = 0.01)
         .agg(F.approx_count_distinct("customer_id", relative_error).cast("double").alias("customers_estimate"))
         .orderBy("day")
     )
+
+
+def branch_sales(guest_order: DataFrame, payment: DataFrame, employee: DataFrame, branch: DataFrame,
+                 start, end) -> DataFrame:
+    """Per branch, the period's orders and the payments recorded against them. An
+    order belongs to the branch of the employee who took it; orders whose employee
+    or branch is unknown are left out. Branches without orders show zeros."""
+    orders = orders_in_period(guest_order, start, end).select("order_id", "employee_id").join(
+        employee.select("employee_id", "branch_id"), "employee_id")
+    counts = orders.groupBy("branch_id").agg(F.count_distinct("order_id").alias("total_orders"))
+    revenue = (
+        payment.select("order_id", "amount")
+        .join(orders.select("order_id", "branch_id").dropDuplicates(["order_id"]), "order_id")
+        .groupBy("branch_id").agg(F.sum("amount").alias("total_revenue"))
+    )
+    return (
+        branch.select("branch_id", F.col("name").alias("branch_name"))
+        .join(counts, "branch_id", "left").join(revenue, "branch_id", "left")
+        .select(
+            "branch_id", "branch_name",
+            F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
+            F.coalesce("total_revenue", F.lit(0)).cast(MONEY_SUM).alias("total_revenue"),
+        )
+        .orderBy(F.desc("total_revenue"), "branch_id")
+    )

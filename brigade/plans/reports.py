@@ -69,6 +69,11 @@ def unpaid_orders(spark: SparkSession, location: str) -> DataFrame:
     return R.unpaid_orders(*_t(spark, location, "guest_order", "order_item", "menu_dish", "payment"))
 
 
+def branch_sales(spark: SparkSession, location: str, start=QUARTER_START, end=QUARTER_END) -> DataFrame:
+    """Orders and payment revenue per branch for the period."""
+    return R.branch_sales(*_t(spark, location, "guest_order", "payment", "employee", "branch"), start, end)
+
+
 def approx_daily_customers(spark: SparkSession, location: str, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct customers per day."""
     return R.approx_daily_customers(*_t(spark, location, "guest_order"), relative_error)
@@ -77,6 +82,17 @@ def approx_daily_customers(spark: SparkSession, location: str, relative_error: f
 # DuckDB statements of the same results over views named like the tables; tests
 # compare each job with its statement.
 
+BRANCH_SALES_SQL = """
+WITH o AS (SELECT g.order_id, e.branch_id FROM guest_order g JOIN employee e USING (employee_id)
+           WHERE g.order_time >= TIMESTAMP '2025-01-01' AND g.order_time < TIMESTAMP '2025-04-01'),
+c AS (SELECT branch_id, count(DISTINCT order_id) AS n FROM o GROUP BY branch_id),
+r AS (SELECT o.branch_id, sum(p.amount) AS rev FROM payment p JOIN (SELECT DISTINCT order_id, branch_id FROM o) o
+      USING (order_id) GROUP BY o.branch_id)
+SELECT b.branch_id, b.name AS branch_name, coalesce(c.n, 0)::BIGINT AS total_orders,
+       coalesce(r.rev, 0)::DECIMAL(20,2) AS total_revenue
+FROM branch b LEFT JOIN c USING (branch_id) LEFT JOIN r USING (branch_id)
+"""
+
 LINES_SQL = """
   lines AS (
     SELECT oi.order_item_id, oi.order_id, oi.dish_id, oi.quantity, d.price
