@@ -12,9 +12,10 @@ from brigade.sources.schemas import SCHEMAS
 
 
 def read_stream(spark: SparkSession, location: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files of table `name` in folder `location` (files named
-    `<name>.parquet`, or any Parquet files when `location` is the table's own folder)."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Stream the files named `<name>.parquet` in folder `location` and its
+    sub-folders; each newly arriving file (say, one sub-folder per delivery) is
+    picked up by the next micro-batch."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)

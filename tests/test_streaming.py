@@ -58,8 +58,25 @@ def test_validation_stream_equals_batch_and_restarts(spark, scratch):
     assert_same_rows(again.collect(), expected.collect())
 
 
-def test_order_stream_equals_batch(spark, scratch):
+def test_order_stream_equals_batch_across_restarts(spark, scratch):
     source = os.path.join(data_root(), "sf0.001")
-    stream = place_orders_stream.stream_place_orders(spark, source, os.path.join(scratch, "stream"))
     batch = writes.place_orders(spark, source, os.path.join(scratch, "batch"))
-    assert_same_rows(stream.collect(), batch.collect())
+    expected_orders = spark.read.parquet(os.path.join(scratch, "batch", "guest_order")).collect()
+
+    staged = os.path.join(scratch, "staged")
+    _split_copy(source, staged, "write_request", 3)
+    inbox = os.path.join(scratch, "inbox")
+    target = os.path.join(scratch, "stream")
+    # The stream reads the stored tables from a folder holding only the request log
+    # deliveries, so give it the other tables beside them.
+    for name in ("guest", "employee", "menu_dish", "guest_order", "order_item"):
+        os.makedirs(inbox, exist_ok=True)
+        shutil.copy(os.path.join(source, f"{name}.parquet"), os.path.join(inbox, f"{name}.parquet"))
+    shutil.copytree(os.path.join(staged, "part0"), os.path.join(inbox, "part0"))
+    shutil.copytree(os.path.join(staged, "part1"), os.path.join(inbox, "part1"))
+    place_orders_stream.stream_place_orders(spark, inbox, target, files_per_batch=1)
+    shutil.copytree(os.path.join(staged, "part2"), os.path.join(inbox, "part2"))
+    resumed = place_orders_stream.stream_place_orders(spark, inbox, target, files_per_batch=1)
+    assert_same_rows(resumed.collect(), batch.collect())
+    streamed_orders = spark.read.parquet(os.path.join(target, "orders")).drop("batch_id").collect()
+    assert_same_rows(streamed_orders, expected_orders)
