@@ -33,6 +33,7 @@ def test_permissions_follow_the_route_policy(spark):
 
 
 def test_every_failing_field_is_reported(spark):
+    # Names, e-mails, usernames and password hashes below are made up for the test.
     rows = [
         request(1, "create_order", '{"customer_id": "12", "employee_id": 3, "items": [{"dish_id": 1, "quantity": 2}]}'),
         request(2, "create_order", '{"customer_id": 0, "items": []}'),
