@@ -151,9 +151,11 @@ def clean_tables(tables: dict, target: str) -> DataFrame:
 
     Identical repeated rows collapse to one. Of the distinct rows, a row is
     quarantined when a row rule or a reference check reports its key (parents taken
-    from the raw tables) or when another distinct row shares its primary key; it is
-    written with the rules it breaks. Returns per table: rows_in, rows_kept,
-    rows_quarantined and duplicates_dropped, read back from the written folders.
+    from the raw tables) or when another distinct row shares its primary key. Each
+    table is written once, partitioned by `quarantined`: `<table>/quarantined=false`
+    holds the kept rows and `<table>/quarantined=true` the quarantined rows with the
+    rules they break (`rules`, null for kept rows). Returns per table: rows_in,
+    rows_kept, rows_quarantined and duplicates_dropped, counted from the written rows.
     """
     spark = next(iter(tables.values())).sparkSession
     reports = check_row_constraints(tables).select("table_name", "row_key", "column_name", "rule").unionByName(
@@ -162,6 +164,7 @@ def clean_tables(tables: dict, target: str) -> DataFrame:
     flagged = materialize(reports.groupBy("table_name", "row_key").agg(
         F.array_sort(F.collect_set(F.struct("column_name", "rule"))).alias("rules")
     ))
+    rule_type = flagged.schema["rules"].dataType
     counts = []
     for table in STORED_TABLES:
         raw = tables[table]
@@ -170,28 +173,28 @@ def clean_tables(tables: dict, target: str) -> DataFrame:
         shared = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1) \
             .select(key, F.lit(True).alias("_shared"))
         rules = flagged.filter(F.col("table_name") == table).select(F.col("row_key").alias("_row_key"), "rules")
+        own_rule = F.array(F.struct(F.lit(key).alias("column_name"), F.lit("primary_key").alias("rule")))
         marked = (
             distinct_rows.withColumn("_row_key", F.col(key).cast("string"))
             .join(rules, "_row_key", "left")
             .join(shared, key, "left")
             .withColumn("rules", F.when(
                 F.coalesce("_shared", F.lit(False)),
-                F.array_union(F.coalesce("rules", F.array().cast(flagged.schema["rules"].dataType)),
-                              F.array(F.struct(F.lit(key).alias("column_name"), F.lit("primary_key").alias("rule")))),
-            ).otherwise(F.col("rules")))
+                F.array_union(F.coalesce("rules", F.array().cast(rule_type)), own_rule),
+            ).when(F.col(key).isNull() & F.col("rules").isNull(), F.array(
+                F.struct(F.lit(key).alias("column_name"), F.lit("not_null").alias("rule"))
+            )).otherwise(F.col("rules")))
+            .withColumn("quarantined", F.col("rules").isNotNull())
+            .select(*raw.columns, "rules", "quarantined")
         )
-        marked = materialize(marked)
-        bad = F.col("rules").isNotNull() | F.col(key).isNull()
-        kept = marked.filter(~bad).select(*raw.columns)
-        quarantined = marked.filter(bad).select(*raw.columns, F.coalesce("rules", F.array(
-            F.struct(F.lit(key).alias("column_name"), F.lit("not_null").alias("rule")))).alias("rules"))
-        kept.write.mode("errorifexists").parquet(f"{target}/kept/{table}")
-        quarantined.write.mode("errorifexists").parquet(f"{target}/quarantined/{table}")
-        rows_in = raw.agg(F.count(F.lit(1)).alias("rows_in"))
-        rows_kept = spark.read.parquet(f"{target}/kept/{table}").agg(F.count(F.lit(1)).alias("rows_kept"))
-        rows_q = spark.read.parquet(f"{target}/quarantined/{table}").agg(F.count(F.lit(1)).alias("rows_quarantined"))
+        marked.write.mode("errorifexists").partitionBy("quarantined").parquet(f"{target}/{table}")
+        written = spark.read.parquet(f"{target}/{table}").withColumn(
+            "quarantined", F.col("quarantined").cast("boolean"))
         counts.append(
-            rows_in.crossJoin(rows_kept).crossJoin(rows_q).select(
+            raw.agg(F.count(F.lit(1)).alias("rows_in")).crossJoin(written.agg(
+                F.count(F.when(~F.col("quarantined"), 1)).alias("rows_kept"),
+                F.count(F.when(F.col("quarantined"), 1)).alias("rows_quarantined"),
+            )).select(
                 F.lit(table).alias("table_name"),
                 F.col("rows_in").cast("long"),
                 F.col("rows_kept").cast("long"),

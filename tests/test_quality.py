@@ -48,7 +48,7 @@ def test_cleaning_accounts_for_every_row(spark, scratch):
         assert r.rows_in == r.rows_kept + r.rows_quarantined + r.duplicates_dropped
         raw = spark.read.parquet(f"{location}/{name}.parquet")
         assert r.duplicates_dropped == raw.count() - raw.distinct().count()
-    kept = spark.read.parquet(f"{scratch}/kept/order_item")
+    kept = spark.read.parquet(f"{scratch}/order_item").filter(~F.col("quarantined").cast("boolean"))
     assert kept.groupBy("order_item_id").count().filter("count > 1").count() == 0
 
 

@@ -28,15 +28,27 @@ def _split_copy(source, folder, name, parts):
 
 def test_daily_sales_stream_with_restart(spark, scratch):
     source = os.path.join(data_root(), "sf0.001")
+    staged = os.path.join(scratch, "staged")
+    _split_copy(source, staged, "guest_order", 2)
+    _split_copy(source, staged, "payment", 2)
     inbox = os.path.join(scratch, "inbox")
-    _split_copy(source, os.path.join(inbox, "a"), "guest_order", 2)
-    _split_copy(source, os.path.join(inbox, "a"), "payment", 2)
     target = os.path.join(scratch, "daily")
 
     def stream(name):
         return (spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", f"{name}.parquet").option("maxFilesPerTrigger", 1).parquet(inbox))
 
+    # First delivery: the first half of the orders and the second half of the payments.
+    os.makedirs(os.path.join(inbox, "o0"))
+    shutil.copy(os.path.join(staged, "part0", "guest_order.parquet"), os.path.join(inbox, "o0"))
+    os.makedirs(os.path.join(inbox, "p1"))
+    shutil.copy(os.path.join(staged, "part1", "payment.parquet"), os.path.join(inbox, "p1"))
+    daily_sales.run_daily_sales(stream("guest_order"), stream("payment"), target).awaitTermination()
+    # After a restart, the rest arrives.
+    os.makedirs(os.path.join(inbox, "o1"))
+    shutil.copy(os.path.join(staged, "part1", "guest_order.parquet"), os.path.join(inbox, "o1"))
+    os.makedirs(os.path.join(inbox, "p0"))
+    shutil.copy(os.path.join(staged, "part0", "payment.parquet"), os.path.join(inbox, "p0"))
     daily_sales.run_daily_sales(stream("guest_order"), stream("payment"), target).awaitTermination()
     got = daily_sales.latest_totals(spark, target)
     batch = R.daily_sales_summary(spark.read.parquet(f"{source}/guest_order.parquet"),
