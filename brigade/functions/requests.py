@@ -68,10 +68,16 @@ def is_missing_or_null(name: str) -> Column:
 
 
 def instant_value(text: Column) -> Column:
-    """An ISO 8601 text read as an instant: an offset converts to UTC and no offset
-    means UTC (the session time zone must be UTC). Null when the text is not ISO 8601
-    or names no real date and time."""
-    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp").cast("timestamp_ntz"))
+    """An ISO 8601 text read as an instant in UTC, as a timestamp without zone: an
+    offset is subtracted and no offset means UTC. The session time zone plays no part.
+    Null when the text is not ISO 8601 or names no real date and time."""
+    local = F.regexp_extract(text, r"^(\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?)", 1)
+    offset = F.regexp_extract(text, r"T[0-9:.]+(Z|[+-]\d{2}(:?\d{2})?)$", 1)
+    sign = F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
+    hours = F.when(offset.rlike(r"^[+-]"), F.substring(offset, 2, 2).cast("int")).otherwise(F.lit(0))
+    minutes = F.coalesce(F.regexp_extract(offset, r"^[+-]\d{2}:?(\d{2})$", 1).try_cast("int"), F.lit(0))
+    shift = F.make_dt_interval(F.lit(0), sign * hours, sign * minutes, F.lit(0))
+    return F.when(text.rlike(ISO_INSTANT), local.try_cast("timestamp_ntz") - shift)
 
 
 def path_integer(col: str = "path_id") -> Column:

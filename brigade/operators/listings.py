@@ -33,8 +33,8 @@ def list_orders(guest_order: DataFrame, guest: DataFrame, employee: DataFrame,
         lo = dt.datetime.combine(day, dt.time())
         hi = lo + dt.timedelta(days=1)
         orders = orders.filter(
-            (F.col("order_time") >= F.lit(lo).cast("timestamp_ntz"))
-            & (F.col("order_time") < F.lit(hi).cast("timestamp_ntz"))
+            (F.col("order_time") >= F.lit(lo.isoformat(" ")).cast("timestamp_ntz"))
+            & (F.col("order_time") < F.lit(hi.isoformat(" ")).cast("timestamp_ntz"))
         )
     customers, employees = _names(guest, employee)
     return (
@@ -176,7 +176,7 @@ def list_shifts(shift: DataFrame, employee: DataFrame, branch: DataFrame, employ
 def orders_after(guest_order: DataFrame, instant) -> DataFrame:
     """Orders placed strictly after `instant`."""
     instant = instant if isinstance(instant, dt.datetime) else dt.datetime.fromisoformat(str(instant))
-    return guest_order.filter(F.col("order_time") > F.lit(instant).cast("timestamp_ntz"))
+    return guest_order.filter(F.col("order_time") > F.lit(instant.isoformat(" ")).cast("timestamp_ntz"))
 
 
 def dishes_by_prefix(menu_dish: DataFrame, prefix: str) -> DataFrame:

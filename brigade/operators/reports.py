@@ -27,8 +27,8 @@ def orders_in_period(guest_order: DataFrame, start, end) -> DataFrame:
     lo = dt.datetime.combine(_as_date(start), dt.time())
     hi = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time())
     return guest_order.filter(
-        (F.col("order_time") >= F.lit(lo).cast("timestamp_ntz"))
-        & (F.col("order_time") < F.lit(hi).cast("timestamp_ntz"))
+        (F.col("order_time") >= F.lit(lo.isoformat(" ")).cast("timestamp_ntz"))
+        & (F.col("order_time") < F.lit(hi.isoformat(" ")).cast("timestamp_ntz"))
     )
 
 

@@ -260,10 +260,10 @@ def late_requests(write_request: DataFrame) -> DataFrame:
     microseconds after this request the latest earlier-seq request was received)."""
     from brigade.functions.ordered import running_aggregate
 
-    requests = distinct_requests(write_request).select(
-        "seq", "received_at", F.unix_micros(F.col("received_at").cast("timestamp")).alias("_us")
-    )
-    latest = running_aggregate(requests, "_us", "seq", "_latest_before", how="max", inclusive=False)
-    return latest.filter(F.col("_latest_before") > F.col("_us")).select(
-        "seq", "received_at", (F.col("_latest_before") - F.col("_us")).cast("long").alias("lateness_us")
+    requests = distinct_requests(write_request).select("seq", "received_at")
+    latest = running_aggregate(requests.withColumn("_t", F.col("received_at")), "_t", "seq", "_latest_before",
+                               how="max", inclusive=False)
+    return latest.filter(F.col("_latest_before") > F.col("received_at")).select(
+        "seq", "received_at",
+        F.expr("timestampdiff(MICROSECOND, received_at, _latest_before)").cast("long").alias("lateness_us"),
     )
