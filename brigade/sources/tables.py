@@ -37,16 +37,21 @@ def check_schema(name, actual):
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+_verified = set()
+
+
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet",
                verify: bool = True) -> DataFrame:
     """Read one table with its declared schema.
 
     With `verify`, the stored schema (a footer read for Parquet, no data scan) is
-    compared with the declared one first.
+    compared with the declared one first, once per path and application.
     """
     path = table_path(location, name, fmt)
-    if verify and fmt in ("parquet", "orc"):
+    seen = (spark.sparkContext.applicationId, path)
+    if verify and fmt in ("parquet", "orc") and seen not in _verified:
         check_schema(name, spark.read.format(fmt).load(path).schema)
+        _verified.add(seen)
     return spark.read.format(fmt).schema(SCHEMAS[name]).load(path)
 
 
