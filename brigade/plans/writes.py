@@ -1,20 +1,25 @@
-"""Jobs that apply the logged write requests of one kind to the stored tables.
+"""Jobs that apply the logged write requests to the stored tables.
 
-Each job reads the request log and the tables it needs, decides every command, writes
-the outcomes and the changed tables (whole, as new copies) below `target` (by default
-a new folder under the cluster's shared checkpoint folder) and returns the outcomes
-as read back from storage.
+Each job of one kind reads the request log and the tables it needs, decides every
+command, writes below `target` (by default a new folder under the cluster's shared
+checkpoint folder) the outcomes, the appended rows of tables that only grow and new
+copies of the small tables it updates, and returns the outcomes as read back from
+storage. The replay jobs apply every kind in one seq order and write every table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brigade.functions.text import fold
 from brigade.operators import commands as W
+from brigade.operators.log import transaction_log as build_log
+from brigade.operators.replay import replay_log
 from brigade.operators import requests as Rq
 from brigade.operators.stock import apply_stock_commands, process_inventory as deduct_stock, with_stock
 from brigade.operators.listings import low_stock
 from brigade.runtime import materialize, new_run_folder
-from brigade.sources.sinks import write_result
+from brigade.sources.schemas import STORED_TABLES
+from brigade.sources.sinks import write_result, write_table
 from brigade.sources.tables import read_table
 
 
@@ -96,8 +101,6 @@ def register_admins(spark: SparkSession, location: str, target: str | None = Non
 def admins_by_username(spark: SparkSession, location: str) -> DataFrame:
     """Sign-in lookup of the accounts that the logged admin sign-ups create, by
     folded username, never exposing the password hash."""
-    from brigade.functions.text import fold
-
     result = W.register_admins(_commands(spark, location, "register_admin"))
     accounts = result.tables["admin"]
     asked = _commands(spark, location, "register_admin").select(fold("username").alias("name_key")) \
@@ -145,8 +148,6 @@ def low_stock_after_processing(spark: SparkSession, location: str, target: str |
 
 def transaction_log(spark: SparkSession, location: str) -> DataFrame:
     """Commit and rollback log of the five transactional write kinds."""
-    from brigade.operators.log import transaction_log as build_log
-
     t = {n: read_table(spark, location, n) for n in (
         "guest", "employee", "menu_dish", "guest_order", "order_item", "payment", "dining_table",
         "reservation", "shift", "ingredient", "write_request")}
@@ -192,9 +193,6 @@ FROM m WHERE latest > received_at
 
 
 def _replay_into(spark, write_request, tables, admin, target):
-    from brigade.operators.replay import replay_log
-    from brigade.sources.sinks import write_table
-
     replay = replay_log(write_request, tables, admin)
     write_table(replay.outcomes, f"{target}/outcomes")
     for name, df in replay.tables.items():
@@ -203,8 +201,6 @@ def _replay_into(spark, write_request, tables, admin, target):
 
 
 def _stored_tables(spark, location):
-    from brigade.sources.schemas import STORED_TABLES
-
     return {n: read_table(spark, location, n) for n in STORED_TABLES}
 
 
@@ -225,8 +221,6 @@ def resume_log(spark: SparkSession, location: str, stopped: str, target: str | N
     """Continue a replay that stopped after the highest seq in `stopped` (the folder a
     stopped run wrote), from the tables it wrote; write below `target` and return the
     outcomes of both runs together."""
-    from brigade.sources.schemas import STORED_TABLES
-
     target = target or new_run_folder(spark, "request_log_resumed")
     done = spark.read.parquet(f"{stopped}/outcomes")
     last = done.agg(F.max("seq")).first()[0]
