@@ -273,3 +273,29 @@ def branch_sales(guest_order: DataFrame, payment: DataFrame, employee: DataFrame
         )
         .orderBy(F.desc("total_revenue"), "branch_id")
     )
+
+
+def supplier_reorder_list(guest_order: DataFrame, order_item: DataFrame, menu_dish: DataFrame,
+                          ingredient: DataFrame, threshold: int = 10, days: int = 30) -> DataFrame:
+    """Ingredients at or below the reorder threshold, grouped by supplier, with the
+    units their dishes used in the last `days` days of orders (ending at the latest
+    order time), so purchasing can size each reorder."""
+    latest = guest_order.agg(F.max("order_time")).first()[0]
+    low = ingredient.filter(F.col("stock_quantity") <= F.lit(threshold)).select(
+        "supplier_id", "supplier_name", "supplier_phone", "ingredient_id",
+        F.col("name").alias("ingredient_name"), F.col("stock_quantity").alias("quantity"))
+    if latest is None:
+        used = low.sparkSession.createDataFrame([], "ingredient_id bigint, units_used bigint")
+    else:
+        since = (latest - dt.timedelta(days=days)).isoformat(" ")
+        recent = guest_order.filter(F.col("order_time") > F.lit(since).cast("timestamp_ntz")).select("order_id")
+        lines = countable_lines(order_item.join(recent, "order_id", "left_semi"), menu_dish)
+        per_dish = lines.groupBy("dish_id").agg(F.sum("quantity").alias("q"))
+        used = per_dish.join(recipe_bridge(menu_dish, ingredient), "dish_id").groupBy("ingredient_id").agg(
+            F.sum("q").cast("long").alias("units_used"))
+    return (
+        low.join(used, "ingredient_id", "left")
+        .select("supplier_id", "supplier_name", "supplier_phone", "ingredient_id", "ingredient_name", "quantity",
+                F.coalesce("units_used", F.lit(0)).cast("long").alias("units_used_recently"))
+        .orderBy("supplier_id", "quantity", "ingredient_id")
+    )

@@ -74,6 +74,12 @@ def branch_sales(spark: SparkSession, location: str, start=QUARTER_START, end=QU
     return R.branch_sales(*_t(spark, location, "guest_order", "payment", "employee", "branch"), start, end)
 
 
+def supplier_reorder_list(spark: SparkSession, location: str, threshold: int = 10, days: int = 30) -> DataFrame:
+    """Low-stock ingredients by supplier with their recent use."""
+    return R.supplier_reorder_list(
+        *_t(spark, location, "guest_order", "order_item", "menu_dish", "ingredient"), threshold, days)
+
+
 def approx_daily_customers(spark: SparkSession, location: str, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct customers per day."""
     return R.approx_daily_customers(*_t(spark, location, "guest_order"), relative_error)
@@ -93,6 +99,19 @@ SELECT b.branch_id, b.name AS branch_name, coalesce(c.n, 0)::BIGINT AS total_ord
 FROM branch b LEFT JOIN c USING (branch_id) LEFT JOIN r USING (branch_id)
 """
 
+SUPPLIER_REORDER_LIST_SQL = """
+WITH recent AS (SELECT order_id FROM guest_order
+                WHERE order_time > (SELECT max(order_time) FROM guest_order) - INTERVAL 30 DAY),
+lines AS (SELECT oi.dish_id, oi.quantity FROM (SELECT DISTINCT * FROM order_item) oi JOIN menu_dish d USING (dish_id)
+          WHERE oi.quantity >= 1 AND oi.order_id IN (SELECT order_id FROM recent)),
+bridge AS (SELECT DISTINCT dish_id, unnest(ingredient_ids) AS ingredient_id FROM menu_dish),
+used AS (SELECT b.ingredient_id, sum(l.quantity) AS units FROM lines l JOIN bridge b USING (dish_id)
+         GROUP BY b.ingredient_id)
+SELECT i.supplier_id, i.supplier_name, i.supplier_phone, i.ingredient_id, i.name AS ingredient_name,
+       i.stock_quantity AS quantity, coalesce(u.units, 0)::BIGINT AS units_used_recently
+FROM ingredient i LEFT JOIN used u USING (ingredient_id) WHERE i.stock_quantity <= 10
+"""
+
 LINES_SQL = """
   lines AS (
     SELECT oi.order_item_id, oi.order_id, oi.dish_id, oi.quantity, d.price
