@@ -299,3 +299,18 @@ def supplier_reorder_list(guest_order: DataFrame, order_item: DataFrame, menu_di
                 F.coalesce("units_used", F.lit(0)).cast("long").alias("units_used_recently"))
         .orderBy("supplier_id", "quantity", "ingredient_id")
     )
+
+
+def table_bookings_by_day(reservation: DataFrame, dining_table: DataFrame) -> DataFrame:
+    """Per branch and calendar day with bookings: how many bookings and how many
+    distinct tables they take, against the number of tables the branch has. Bookings
+    of unknown tables are left out."""
+    tables = dining_table.select("table_id", "branch_id")
+    per_branch = tables.groupBy("branch_id").agg(F.count_distinct("table_id").alias("tables"))
+    booked = reservation.select("table_id", F.to_date("reservation_time").alias("day")).join(tables, "table_id")
+    per_day = booked.groupBy("branch_id", "day").agg(
+        F.count(F.lit(1)).alias("bookings"), F.count_distinct("table_id").alias("tables_booked"))
+    return per_day.join(per_branch, "branch_id").select(
+        "branch_id", "day", F.col("bookings").cast("long"), F.col("tables_booked").cast("long"),
+        F.col("tables").cast("long"),
+    ).orderBy("branch_id", "day")

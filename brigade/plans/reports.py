@@ -80,6 +80,11 @@ def supplier_reorder_list(spark: SparkSession, location: str, threshold: int = 1
         *_t(spark, location, "guest_order", "order_item", "menu_dish", "ingredient"), threshold, days)
 
 
+def table_bookings_by_day(spark: SparkSession, location: str) -> DataFrame:
+    """Bookings per branch and day against the tables each branch has."""
+    return R.table_bookings_by_day(*_t(spark, location, "reservation", "dining_table"))
+
+
 def approx_daily_customers(spark: SparkSession, location: str, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct customers per day."""
     return R.approx_daily_customers(*_t(spark, location, "guest_order"), relative_error)
@@ -112,6 +117,17 @@ SELECT i.supplier_id, i.supplier_name, i.supplier_phone, i.ingredient_id, i.name
 FROM ingredient i LEFT JOIN used u USING (ingredient_id) WHERE i.stock_quantity <= 10
 """
 
+TABLE_BOOKINGS_BY_DAY_SQL = """
+WITH t AS (SELECT table_id, branch_id FROM dining_table),
+n AS (SELECT branch_id, count(DISTINCT table_id) AS tables FROM t GROUP BY branch_id),
+b AS (SELECT t.branch_id, CAST(r.reservation_time AS DATE) AS day, count(*) AS bookings,
+             count(DISTINCT r.table_id) AS tables_booked
+      FROM reservation r JOIN t USING (table_id) GROUP BY ALL)
+SELECT b.branch_id, b.day, b.bookings::BIGINT AS bookings, b.tables_booked::BIGINT AS tables_booked,
+       n.tables::BIGINT AS tables
+FROM b JOIN n USING (branch_id)
+"""
+
 LINES_SQL = """
   lines AS (
     SELECT oi.order_item_id, oi.order_id, oi.dish_id, oi.quantity, d.price
