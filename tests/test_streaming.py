@@ -3,6 +3,7 @@
 import os
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -92,3 +93,23 @@ def test_order_stream_equals_batch_across_restarts(spark, scratch):
     assert_same_rows(resumed.collect(), batch.collect())
     streamed_orders = spark.read.parquet(os.path.join(target, "orders")).drop("batch_id").collect()
     assert_same_rows(streamed_orders, expected_orders)
+
+
+def test_validation_stream_across_deliveries(spark, scratch):
+    source = os.path.join(data_root(), "sf0.001")
+    staged = os.path.join(scratch, "staged")
+    _split_copy(source, staged, "write_request", 2)
+    # Repeat a slice of the first delivery inside the second, as a log that sends
+    # some requests twice would.
+    first = pq.read_table(os.path.join(staged, "part0", "write_request.parquet"))
+    second = pq.read_table(os.path.join(staged, "part1", "write_request.parquet"))
+    pq.write_table(pa.concat_tables([second, first.slice(0, 25)]),
+                   os.path.join(staged, "part1", "write_request.parquet"))
+    inbox = os.path.join(scratch, "inbox")
+    target = os.path.join(scratch, "validation")
+    shutil.copytree(os.path.join(staged, "part0"), os.path.join(inbox, "part0"))
+    request_validation.stream_request_validation(spark, inbox, target)
+    shutil.copytree(os.path.join(staged, "part1"), os.path.join(inbox, "part1"))
+    got = request_validation.stream_request_validation(spark, inbox, target)
+    expected = validate_requests(spark.read.parquet(f"{source}/write_request.parquet"))
+    assert_same_rows(got.collect(), expected.collect())
