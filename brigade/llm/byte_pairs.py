@@ -10,8 +10,10 @@ stays in one piece.
 
 import base64
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
@@ -24,19 +26,23 @@ CHUNK, OVERLAP = 20_000, 200
 
 
 def boundaries(pattern, text: str, start: int, stop: int) -> list[int]:
-    """Ends of the pre-tokens from `start` on; the last is left out where `stop` cuts it."""
+    """Ends of the pre-tokens from `start` on, without those so near to `stop` that the cut may move them."""
     ends = [m.end() for m in pattern.finditer(text, start, stop)]
-    return ends if stop >= len(text) else ends[:-1]
+    return ends if stop >= len(text) else [p for p in ends if p < stop - 1]
 
 
 def stitched(text: str, pattern, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[str]:
-    """The text in pieces that begin and end at pre-token boundaries."""
+    """The text in pieces that split into the same pre-tokens as the whole.
+
+    They meet at pre-token boundaries after a visible character: white space at the end of
+    a piece would be split as at the end of a text.
+    """
     pieces, begin = [], 0
     while begin + chunk < len(text):
         middle, more = begin + chunk, overlap
         while True:
             stop = min(middle + more, len(text))
-            left = {p for p in boundaries(pattern, text, begin, stop) if p > middle}
+            left = {p for p in boundaries(pattern, text, begin, stop) if p > middle and not text[p - 1].isspace()}
             shared = next((p for p in boundaries(pattern, text, middle, stop) if p in left), None)
             if shared or stop == len(text):
                 break
@@ -72,7 +78,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", split: str = SPL
     def each(batches):
         encoder, _, pattern = _encoding(ranks.value, split)
         for batch in batches:
-            ids = [[i for piece in stitched(t or "", pattern, chunk) for i in encoder.encode_ordinary(piece)]
+            ids = [np.fromiter(chain.from_iterable(map(encoder.encode_ordinary, stitched(t or "", pattern, chunk))), np.int32)
                    for t in batch.column(text).to_pylist()]
             yield batch.append_column("token_ids", pa.array(ids, pa.list_(pa.int32())))
 

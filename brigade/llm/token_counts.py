@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from brigade.llm.byte_pairs import SPLIT
 
 CHUNK = 20_000
-KNOWN = 400_000  # pre-tokens and transitions remembered by a task
+WORDS, MOVES = 400_000, 1_500_000  # stretches and transitions that a task remembers
 # A visible character before white space: a pre-token always ends here.
 BOUNDARY = regex.compile(r"(?<=[\p{L}\p{N}\p{P}])(?=[ \n\t])")
 
@@ -92,7 +92,7 @@ class Transducer:
         return out
 
     def count(self, piece: bytes) -> int:
-        if len(self.moves) > KNOWN:
+        if len(self.moves) > MOVES:
             self.begin()
         state = total = 0
         for byte in piece:
@@ -122,17 +122,31 @@ class Counter:
         self.known: dict[str, int] = {}
 
     def closed(self, text: str) -> int:
-        """Tokens of a text between two certain boundaries; a special token's string counts as one."""
-        if self.special and (found := self.special.search(text)):
-            return self.closed(text[:found.start()]) + 1 + self.closed(text[found.end():])
-        known, total = self.known, 0
-        for piece in self.split.findall(text):
-            if (n := known.get(piece)) is None:
-                if len(known) > KNOWN:
-                    known.clear()
-                n = known[piece] = self.transducer.count(piece.encode())
+        """Tokens of a text between two certain boundaries.
+
+        A pre-token always ends where a space follows a visible character, so the stretches
+        between such spaces are counted one by one and the first of them remembered.
+        """
+        first, *rest = text.split(" ")
+        if first[-1:].isspace():
+            return self.whole(text)
+        counts = list(map(self.known.get, rest))
+        new = [word for word, n in zip(rest, counts) if n is None]
+        total = self.whole(first)
+        for word in new:
+            if not word or word[-1].isspace():
+                return self.whole(text)
+            n = self.whole(" " + word)
+            if len(self.known) < WORDS:
+                self.known[word] = n
             total += n
-        return total
+        return total + sum(n for n in counts if n is not None)
+
+    def whole(self, text: str) -> int:
+        """The same, by the transducer; the string of a special token counts as one."""
+        if self.special and (found := self.special.search(text)):
+            return self.whole(text[:found.start()]) + 1 + self.whole(text[found.end():])
+        return sum(self.transducer.count(piece.encode()) for piece in self.split.findall(text))
 
     def part(self, text: str) -> Part:
         first = BOUNDARY.search(text)

@@ -17,6 +17,14 @@ IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+def unused(df, name: str) -> str:
+    """`name`, with underscores in front until no column of `df` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values; a bijection, so it adds no collisions."""
     x = np.asarray(x, dtype=np.uint64).copy()
@@ -48,6 +56,7 @@ class Words:
     first: np.ndarray
     place: np.ndarray     # of each byte, counted from the start of its word
     lower: bool
+    space: np.ndarray     # which bytes separate words
 
     def __len__(self) -> int:
         return len(self.first) - 1
@@ -58,7 +67,7 @@ class Words:
             return np.empty(0, dtype=np.uint64)
         own = self.data[self.starts[0]:]
         code = BYTE_CODE[LOWER[own] if self.lower else own]
-        code[IS_SPACE[own]] = 0
+        code[self.space[own]] = 0
         if prefix:
             code[self.place >= prefix] = 0
         code *= powers(int(self.place.max()) + 1)[self.place]
@@ -83,7 +92,7 @@ class Words:
         return mix(out + length.astype(np.uint64)), begins
 
 
-def word_blocks(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
+def word_blocks(texts: pa.Array, lower: bool = True, space: np.ndarray = IS_SPACE) -> Iterator[Words]:
     """Split a text column into blocks of consecutive texts; a null counts as empty."""
     texts = pa.array(texts) if not isinstance(texts, (pa.Array, pa.ChunkedArray)) else texts
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
@@ -98,14 +107,14 @@ def word_blocks(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + BLOCK_BYTES, side="right")) - 1)
         own = data[ends[row]:ends[stop]]
         at = ends[row:stop + 1] - ends[row]
-        space = IS_SPACE[own]
-        start = ~space
-        start[1:] &= space[:-1]
+        between = space[own]
+        start = ~between
+        start[1:] &= between[:-1]
         heads = at[:-1][at[:-1] < len(own)]
-        start[heads] = ~space[heads]
+        start[heads] = ~between[heads]
         starts = np.flatnonzero(start)
         first = np.searchsorted(starts, at)
         spans = np.diff(np.append(starts, len(own)))
         place = np.arange(spans.sum()) - np.repeat(np.cumsum(spans) - spans, spans)
-        yield Words(row, own, at, starts, first, place, lower)
+        yield Words(row, own, at, starts, first, place, lower, space)
         row = stop
