@@ -16,19 +16,27 @@ PASSAGE = 150  # characters from which a repeated chunk counts as a passage
 ENDS = 2       # a chunk ends after one in so many short lines
 
 
+def _once(value: Column, use) -> Column:
+    """`use(value)` with `value` worked out once per row, however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def chunks(text: Column, passage: int = PASSAGE) -> Column:
     """The text's lines joined into chunks; with line breaks between them they give the text again."""
-    lines = F.split(text, "\n", -1)
+    def begins(lines: Column) -> Column:
+        """Where each chunk begins."""
+        def cut(line: Column, at: Column) -> Column:
+            before = F.get(lines, at - 1)
+            rolling = F.xxhash64(F.coalesce(F.get(lines, at - 2), F.lit("")), before)
+            return (at == 0) | (F.length(line) >= passage) | (F.length(before) >= passage) | (F.pmod(rolling, F.lit(ENDS)) == 0)
+
+        return F.filter(F.transform(lines, lambda line, at: F.when(cut(line, at), at)), lambda at: at.isNotNull())
 
-    def cut(line: Column, at: Column) -> Column:
-        """Whether a chunk begins with this line."""
-        before = F.get(lines, at - 1)
-        rolling = F.xxhash64(F.coalesce(F.get(lines, at - 2), F.lit("")), before)
-        return (at == 0) | (F.length(line) >= passage) | (F.length(before) >= passage) | (F.pmod(rolling, F.lit(ENDS)) == 0)
+    def joined(lines: Column, starts: Column) -> Column:
+        return F.transform(starts, lambda at, n: F.array_join(
+            F.slice(lines, at + 1, F.coalesce(F.get(starts, n + 1), F.size(lines)) - at), "\n"))
 
-    begins = F.filter(F.transform(lines, lambda line, at: F.when(cut(line, at), at)), lambda at: at.isNotNull())
-    return F.transform(begins, lambda at, n: F.array_join(
-        F.slice(lines, at + 1, F.coalesce(F.get(begins, n + 1), F.size(lines)) - at), "\n"))
+    return _once(F.split(text, "\n", -1), lambda lines: _once(begins(lines), lambda starts: joined(lines, starts)))
 
 
 def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE, name: str = "removed") -> DataFrame:
