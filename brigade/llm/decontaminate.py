@@ -51,6 +51,7 @@ class Benchmark:
     unknown: float               # weight of any other shingle
     prints: np.ndarray
     under: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
+    low_bits: np.ndarray = field(default_factory=lambda: np.zeros(1 << 20, dtype=bool))  # of the known shingles
 
     @classmethod
     def of(cls, ids: list, texts: list[str]) -> "Benchmark":
@@ -63,6 +64,7 @@ class Benchmark:
         sets = [np.unique(r) for r in runs]
         known, often = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
         own = cls(ids, sets, known, 1 + np.log(len(runs) / often), 1 + np.log(max(len(runs), 1)), np.empty(0, np.uint64))
+        own.low_bits[(known & np.uint64(0xFFFFF)).astype(np.intp)] = True
         if len(runs):
             ends = np.cumsum([len(r) for r in runs])
             flat = np.concatenate(runs)
@@ -83,6 +85,11 @@ class Benchmark:
         has = self.known[at] == shingles
         return np.where(has, self.weight[at], self.unknown), has
 
+    def places(self, shingles: np.ndarray) -> np.ndarray:
+        """Where `shingles` are ones that the benchmark has."""
+        at = np.flatnonzero(self.low_bits[(shingles & np.uint64(0xFFFFF)).astype(np.intp)])
+        return at[self.weigh(shingles[at])[1]]
+
     def within(self, print_: np.uint64) -> np.ndarray:
         """All items whose fingerprint differs from `print_` in at most RADIUS bits."""
         found = []
@@ -130,7 +137,7 @@ def _leaks(texts: pa.Array, own: Benchmark):
     """(number of the text, words in it, its leaks) for each text that holds an item."""
     for block in word_blocks(texts, space=SEPARATORS):
         runs, begins = block.shingles(WIDTH)
-        for n in np.unique(np.searchsorted(begins, np.flatnonzero(own.weigh(runs)[1]), side="right") - 1):
+        for n in np.unique(np.searchsorted(begins, own.places(runs), side="right") - 1):
             if found := own.leaks(runs[begins[n]:begins[n + 1]]):
                 yield block.row + n, int(block.first[n + 1] - block.first[n]), found
 
