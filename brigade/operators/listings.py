@@ -71,7 +71,7 @@ def _page_args(page, limit):
     limit = limit or 20
     if limit < 0:
         raise ValueError("limit must not be negative")
-    return max(1, int(page)), min(100, int(limit))
+    return max(1, int(page)), int(limit)
 
 
 def search_customers(guest: DataFrame, search=None, page: int = 1, limit: int = 20) -> DataFrame:

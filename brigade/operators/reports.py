@@ -23,7 +23,12 @@ def _as_date(value) -> dt.date:
 
 
 def orders_in_period(guest_order: DataFrame, start, end) -> DataFrame:
-    """Orders with start <= order_time < end + 1 day; both bounds are whole days."""
+    """Orders with start <= order_time < end + 1 day; both bounds are whole days.
+
+    A period that ends before it starts is an error.
+    """
+    if _as_date(end) < _as_date(start):
+        raise ValueError(f"the period ends ({end}) before it starts ({start})")
     lo = dt.datetime.combine(_as_date(start), dt.time())
     hi = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time())
     return guest_order.filter(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brigade.runtime import new_run_folder
-from brigade.streaming import batch_folder, read_stream
+from brigade.streaming import batch_folder, read_stream, read_written
 
 REVENUE = "decimal(20,2)"
 
@@ -38,9 +38,8 @@ def run_daily_sales(orders: DataFrame, payments: DataFrame, target: str):
     totals_root = f"{target}/totals"
 
     def previous_totals(batch_id: int):
-        try:
-            versions = spark.read.parquet(totals_root)
-        except Exception:
+        versions = read_written(spark, totals_root)
+        if versions is None:
             return None
         earlier = versions.filter(F.col("batch_id") < batch_id)
         latest = earlier.agg(F.max("batch_id")).first()[0]

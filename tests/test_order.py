@@ -29,3 +29,7 @@ def test_listing_orders(spark, sf001):
 
     methods = _keys(reports.sales_by_method(spark, sf001), "method_revenue")
     assert methods == sorted(methods, reverse=True)
+
+
+def test_a_customer_page_is_as_long_as_asked(spark, sf001):
+    assert listings.search_customers(spark, sf001, search=None, limit=150).count() == 150

@@ -5,13 +5,14 @@ import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from brigade.operators import reports as R
 from brigade.operators.requests import validate_requests
 from brigade.plans import writes
 from brigade.sources.schemas import SCHEMAS
-from brigade.streaming import daily_sales, place_orders_stream, request_validation
+from brigade.streaming import daily_sales, place_orders_stream, read_written, request_validation
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
 
@@ -113,3 +114,18 @@ def test_validation_stream_across_deliveries(spark, scratch):
     got = request_validation.stream_request_validation(spark, inbox, target)
     expected = validate_requests(spark.read.parquet(f"{source}/write_request.parquet"))
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_tables_stored_as_part_files(spark, smallest, scratch):
+    for name in ("guest_order", "payment"):
+        spark.read.parquet(f"{smallest}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    parts, single = (sorted(map(tuple, daily_sales.stream_daily_sales(spark, place).collect())) for place in (scratch, smallest))
+    assert parts == single and parts
+
+
+def test_a_failed_read_is_not_taken_for_no_output(spark, scratch):
+    assert read_written(spark, f"{scratch}/missing") is None
+    with open(f"{scratch}/part-0.parquet", "w") as broken:
+        broken.write("not a Parquet file, made up for this test")
+    with pytest.raises(Exception):
+        read_written(spark, scratch)
