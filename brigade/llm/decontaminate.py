@@ -28,6 +28,7 @@ SIMILAR = 0.8        # least weighted share of common shingles
 RADIUS = 19          # two texts at SIMILAR differ in 10 of 64 bits on average, in over 19 about once in a thousand
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and length
 ITEMS = 4_000        # benchmark items held in memory at once
+WINDOWS = 2_000      # windows looked up at once
 
 # Punctuation separates words here, so that quotes and commas around a passage do not matter.
 SEPARATORS = IS_SPACE | np.isin(np.arange(256), np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", dtype=np.uint8))
@@ -40,6 +41,32 @@ def fingerprints(shingles: np.ndarray, weights: np.ndarray, begins: np.ndarray,
     return np.packbits(votes[ends] - votes[begins] > 0, axis=1, bitorder="little").view(np.uint64)[:, 0]
 
 
+def next_same(shingles: np.ndarray) -> np.ndarray:
+    """For each shingle the place where it comes next, or a place beyond every window."""
+    order = np.argsort(shingles, kind="stable")
+    out = np.full(len(shingles), 2 * len(shingles) + 1)
+    same = shingles[order[1:]] == shingles[order[:-1]]
+    out[order[:-1][same]] = order[1:][same]
+    return out
+
+
+def distinct_weight(at: np.ndarray, again: np.ndarray, weight: np.ndarray, begins: np.ndarray, length: int) -> np.ndarray:
+    """Weight of the shingles at places `at` within each window of `length` from `begins`, repeated ones once.
+
+    `again` tells where each comes next; one that comes again within the window is left out.
+    """
+    def before(places, weights, limit):
+        order = np.argsort(places, kind="stable")
+        return np.concatenate(([0.0], np.cumsum(weights[order])))[np.searchsorted(places[order], limit)]
+
+    found = before(at, weight, begins + length) - before(at, weight, begins)
+    twice = again - at < length
+    if twice.any():
+        at, again, weight = at[twice], again[twice], weight[twice]
+        found -= before(again - length + 1, weight, begins + 1) - before(at, weight, begins)
+    return found
+
+
 @dataclass
 class Benchmark:
     """Items ready for lookup by fingerprint."""
@@ -49,6 +76,7 @@ class Benchmark:
     known: np.ndarray            # all shingles of the items, sorted
     weight: np.ndarray           # of each: rare ones weigh more
     unknown: float               # weight of any other shingle
+    total: np.ndarray            # weight of each item's shingles
     prints: np.ndarray
     under: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
     low_bits: np.ndarray = field(default_factory=lambda: np.zeros(1 << 20, dtype=bool))  # of the known shingles
@@ -63,7 +91,8 @@ class Benchmark:
         ids, runs = np.array(ids, dtype=object)[keep], [found[n] for n in keep]
         sets = [np.unique(r) for r in runs]
         known, often = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-        own = cls(ids, sets, known, 1 + np.log(len(runs) / often), 1 + np.log(max(len(runs), 1)), np.empty(0, np.uint64))
+        own = cls(ids, sets, known, 1 + np.log(len(runs) / often), 1 + np.log(max(len(runs), 1)), np.empty(0), np.empty(0, np.uint64))
+        own.total = np.array([own.weigh(one)[0].sum() for one in sets])
         own.low_bits[(known & np.uint64(0xFFFFF)).astype(np.intp)] = True
         if len(runs):
             ends = np.cumsum([len(r) for r in runs])
@@ -90,14 +119,17 @@ class Benchmark:
         at = np.flatnonzero(self.low_bits[(shingles & np.uint64(0xFFFFF)).astype(np.intp)])
         return at[self.weigh(shingles[at])[1]]
 
-    def within(self, print_: np.uint64) -> np.ndarray:
-        """All items whose fingerprint differs from `print_` in at most RADIUS bits."""
-        found = []
+    def within(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (place in `prints`, item) whose fingerprints differ in at most RADIUS bits."""
+        pairs = []
         for (first, length), (begins, items) in zip(BLOCKS, self.under):
-            value = int(print_ >> np.uint64(first)) & ((1 << length) - 1)
-            found.append(items[begins[value]:begins[value + 1]])
-        items = np.unique(np.concatenate(found))
-        return items[np.bitwise_count(self.prints[items] ^ print_) <= RADIUS]
+            value = ((prints >> np.uint64(first)) & np.uint64((1 << length) - 1)).astype(np.int64)
+            listed = begins[value + 1] - begins[value]
+            place = np.repeat(np.arange(len(prints)), listed)
+            item = items[np.arange(listed.sum()) + np.repeat(begins[value] - np.cumsum(listed) + listed, listed)]
+            near = np.bitwise_count(self.prints[item] ^ prints[place]) <= RADIUS
+            pairs.append(place[near] * len(self.prints) + item[near])
+        return np.divmod(np.unique(np.concatenate(pairs)), len(self.prints))
 
     def leaks(self, shingles: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """Items in a document: number to (similarity, first shingle, shingles), the most similar window of each."""
@@ -105,22 +137,29 @@ class Benchmark:
         weight, has = self.weigh(shingles)
         if not has.any():
             return best
-        total, shared = (np.concatenate(([0.0], np.cumsum(x))) for x in (weight, weight * has))
+        place, again = np.arange(len(shingles)), next_same(shingles)
+        known = np.flatnonzero(has)
+        of_item: dict[int, np.ndarray] = {}
         for length in sorted({min(len(s), len(shingles)) for s in self.sets}):
             begins = np.arange(len(shingles) - length + 1)
-            can = begins[shared[begins + length] - shared[begins] >= SIMILAR * (total[begins + length] - total[begins]) - 1e-9]
-            if not len(can):
-                continue
-            low, high = can[0], can[-1] + length
-            prints = fingerprints(shingles[low:high], weight[low:high], can - low, can - low + length)
-            for begin, print_ in zip(can, prints):
-                window = np.unique(shingles[begin:begin + length])
-                for item in self.within(print_):
-                    if min(len(self.sets[item]), len(shingles)) <= length * 1.25:
-                        either = self.weigh(np.union1d(window, self.sets[item]))[0].sum()
-                        both = self.weigh(np.intersect1d(window, self.sets[item]))[0].sum()
-                        if both >= SIMILAR * either - 1e-9 and both / either > best.get(item, (0,))[0]:
-                            best[item] = (both / either, int(begin), length)
+            total = distinct_weight(place, again, weight, begins, length)
+            shared = distinct_weight(known, again[known], weight[known], begins, length)
+            can = begins[shared >= SIMILAR * total - 1e-9]
+            for some in np.split(can, range(WINDOWS, len(can), WINDOWS)) if len(can) else ():
+                low, high = some[0], some[-1] + length
+                window, item = self.within(fingerprints(shingles[low:high], weight[low:high], some - low, some - low + length))
+                own, other = total[some[window]], self.total[item]
+                fits = np.minimum(own, other) >= SIMILAR * np.maximum(own, other) - 1e-9
+                window, item = window[fits], item[fits]
+                for number in np.unique(item).tolist():
+                    if number not in of_item:
+                        of_item[number] = known[np.isin(shingles[known], self.sets[number])]
+                    at, begin = of_item[number], some[window[item == number]]
+                    both = distinct_weight(at, again[at], weight[at], begin, length)
+                    similar = np.round(both / (total[begin] + self.total[number] - both), 9)
+                    most = int(similar.argmax())
+                    if similar[most] >= SIMILAR and similar[most] > best.get(number, (0,))[0]:
+                        best[number] = (float(similar[most]), int(begin[most]), length)
         return best
 
 
