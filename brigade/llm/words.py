@@ -1,7 +1,7 @@
 """Words and shingles of whole Arrow text columns as 64-bit hashes.
 
 A word is a run of bytes other than space and the ASCII controls 9 to 13. Texts are
-hashed a few megabytes at a time, so memory stays bounded by the longest text.
+hashed about a megabyte at a time, so memory stays bounded by the longest text.
 """
 
 from collections.abc import Iterator
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 IS_SPACE = np.zeros(256, dtype=bool)
