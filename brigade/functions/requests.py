@@ -23,7 +23,14 @@ EMAIL_SHAPE = r"^[^\s@]+@[^\s@.]+(\.[^\s@.]+)+$"
 
 
 def parse_body(col: str = "body") -> Column:
-    return F.expr(f"try_parse_json({col})")
+    """The body as a VARIANT, or null when it is not exactly one JSON value.
+
+    The parser ignores whatever follows a value, so the body is read as the first
+    element of an array whose second one marks where it ended.
+    """
+    whole = f"try_parse_json(concat('[', {col}, ',\"end of body\"]'))"
+    return F.expr(f"if(try_variant_get({whole}, '$[1]', 'string') = 'end of body',"
+                  f" variant_get({whole}, '$[0]', 'variant'), null)")
 
 
 def body_is_object(v: str = BODY) -> Column:
@@ -38,7 +45,7 @@ def extract_fields(df: DataFrame, fields, v: str = BODY) -> DataFrame:
     for f in fields:
         cols += [
             F.expr(f"schema_of_variant(variant_get({v}, '$.{f}'))").alias(f"_t_{f}"),
-            F.expr(f"try_variant_get({v}, '$.{f}', 'decimal(38,6)')").alias(f"_n_{f}"),
+            F.expr(f"try_variant_get({v}, '$.{f}', 'decimal(38,18)')").alias(f"_n_{f}"),
             F.expr(f"try_variant_get({v}, '$.{f}', 'string')").alias(f"_s_{f}"),
         ]
     return df.select("*", *cols)

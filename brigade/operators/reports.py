@@ -244,13 +244,15 @@ def unpaid_orders(guest_order: DataFrame, order_item: DataFrame, menu_dish: Data
     )
 
 
-def approx_daily_customers(guest_order: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per calendar day, an estimate of the distinct customers who ordered (a
-    HyperLogLog++ sketch with the given relative standard deviation)."""
+def approx_daily_customers(guest_order: DataFrame, log_size: int = 14) -> DataFrame:
+    """Per calendar day, an estimate of the distinct customers who ordered.
+
+    The HyperLogLog sketch has 2 ** log_size slots: with 14, its standard error is below
+    1 %, and days with few customers are counted all but exactly."""
     return (
         guest_order.filter(F.col("order_time").isNotNull())
         .groupBy(F.to_date("order_time").alias("day"))
-        .agg(F.approx_count_distinct("customer_id", relative_error).cast("double").alias("customers_estimate"))
+        .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)), F.lit(0)).cast("double").alias("customers_estimate"))
         .orderBy("day")
     )
 

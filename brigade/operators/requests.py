@@ -153,9 +153,9 @@ def parse_requests(write_request: DataFrame) -> DataFrame:
             f"""transform(try_variant_get({BODY}, '$.items', 'array<variant>'), e -> named_struct(
                 'is_object', coalesce(startswith(schema_of_variant(e), 'OBJECT'), false),
                 'dish_type', schema_of_variant(variant_get(e, '$.dish_id')),
-                'dish_number', try_variant_get(e, '$.dish_id', 'decimal(38,6)'),
+                'dish_number', try_variant_get(e, '$.dish_id', 'decimal(38,18)'),
                 'quantity_type', schema_of_variant(variant_get(e, '$.quantity')),
-                'quantity_number', try_variant_get(e, '$.quantity', 'decimal(38,6)')))"""
+                'quantity_number', try_variant_get(e, '$.quantity', 'decimal(38,18)')))"""
         ),
     )
 
@@ -220,10 +220,20 @@ def parse_requests(write_request: DataFrame) -> DataFrame:
 def validate_requests(write_request: DataFrame) -> DataFrame:
     """Requests that break a rule, each with the sorted names of its failing fields.
     A body that is not a JSON object gives only ["body"]."""
-    parsed = parse_requests(write_request)
+    return rejected(parse_requests(write_request))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The parsed requests that break a rule: seq, kind, errors."""
     return parsed.filter(F.size("errors") > 0).select("seq", "kind", "errors")
 
 
+def valid_commands(parsed: DataFrame, kind: str) -> DataFrame:
+    """The parsed requests of one kind that break no rule, with the kind's typed fields."""
+    valid = parsed.filter((F.col("kind") == kind) & (F.size("errors") == 0))
+    return valid.select("seq", "received_at", *COMMAND_FIELDS[kind])
+
+
 # Typed command columns of each kind.
 COMMAND_FIELDS = {
     "create_order": ("customer_id", "employee_id", "items"),

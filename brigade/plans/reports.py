@@ -85,9 +85,9 @@ def table_bookings_by_day(spark: SparkSession, location: str) -> DataFrame:
     return R.table_bookings_by_day(*_t(spark, location, "reservation", "dining_table"))
 
 
-def approx_daily_customers(spark: SparkSession, location: str, relative_error: float = 0.01) -> DataFrame:
+def approx_daily_customers(spark: SparkSession, location: str, log_size: int = 14) -> DataFrame:
     """Estimated distinct customers per day."""
-    return R.approx_daily_customers(*_t(spark, location, "guest_order"), relative_error)
+    return R.approx_daily_customers(*_t(spark, location, "guest_order"), log_size)
 
 
 # DuckDB statements of the same results over views named like the tables; tests

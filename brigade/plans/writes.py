@@ -47,9 +47,16 @@ def audit_permissions(spark: SparkSession, location: str) -> DataFrame:
     return Rq.audit_permissions(*_t(spark, location, "write_request"))
 
 
-def validate_requests(spark: SparkSession, location: str) -> DataFrame:
-    """Logged requests whose body breaks a rule, with the failing fields."""
-    return Rq.validate_requests(*_t(spark, location, "write_request"))
+def validate_requests(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Split the request log: write the typed valid commands of each kind and, as
+    `rejected`, the requests whose body breaks a rule; return the rejected ones with
+    their failing fields."""
+    target = target or new_run_folder(spark, "validated_requests")
+    parsed = materialize(Rq.parse_requests(*_t(spark, location, "write_request")))
+    for kind in Rq.KINDS:
+        write_table(Rq.valid_commands(parsed, kind), f"{target}/{kind}")
+    write_table(Rq.rejected(parsed), f"{target}/rejected")
+    return spark.read.parquet(f"{target}/rejected")
 
 
 def late_requests(spark: SparkSession, location: str) -> DataFrame:
@@ -146,8 +153,10 @@ def low_stock_after_processing(spark: SparkSession, location: str, target: str |
     return low_stock(spark.read.parquet(paths["ingredient"]), threshold)
 
 
-def transaction_log(spark: SparkSession, location: str) -> DataFrame:
-    """Commit and rollback log of the five transactional write kinds."""
+def transaction_log(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Write the commit and rollback log of the five transactional write kinds as a
+    table in folder `target` and return it."""
+    target = target or new_run_folder(spark, "transaction_log")
     t = {n: read_table(spark, location, n) for n in (
         "guest", "employee", "menu_dish", "guest_order", "order_item", "payment", "dining_table",
         "reservation", "shift", "ingredient", "write_request")}
@@ -164,7 +173,8 @@ def transaction_log(spark: SparkSession, location: str) -> DataFrame:
         "CREATE_SHIFT": W.assign_shifts(Rq.commands_of(parsed, "create_shift"), t["employee"],
                                         t["shift"]).outcomes,
     }
-    return build_log(parsed, outcomes)
+    write_table(build_log(parsed, outcomes), target)
+    return spark.read.parquet(target)
 
 
 # DuckDB statements of the same results over views named like the tables.

@@ -1,7 +1,9 @@
 """Physical plans: filters reach the Parquet scan, scans read only the needed columns,
 and no job relies on a Cartesian product or a row-at-a-time Python function."""
 
-from brigade.plans import documents, listings, reports, writes
+from brigade.operators.requests import validate_requests
+from brigade.plans import documents, listings, reports
+from brigade.sources.tables import read_table
 
 
 def plan_text(df):
@@ -19,8 +21,12 @@ def test_period_filter_and_pruned_columns(spark, sf001):
     assert "ReadSchema: struct<order_id:bigint,order_time:timestamp_ntz>" in text
 
 
+def rejected_requests(spark, location):
+    return validate_requests(read_table(spark, location, "write_request"))
+
+
 def test_no_cartesian_products_or_python_rows(spark, sf001):
     for job in (reports.popular_dishes, reports.inventory_usage, documents.order_detail, documents.menu_tree,
-                listings.shift_conflicts, listings.overlapping_stored_shifts, writes.validate_requests):
+                listings.shift_conflicts, listings.overlapping_stored_shifts, rejected_requests):
         text = plan_text(job(spark, sf001))
         assert "CartesianProduct" not in text and "BatchEvalPython" not in text, job.__name__

@@ -1,6 +1,7 @@
 """Access audit and body validation of the request log, on made-up requests."""
 
-from brigade.operators.requests import audit_permissions, commands_of, parse_requests, validate_requests
+from brigade.operators.requests import KINDS, audit_permissions, commands_of, parse_requests, validate_requests
+from brigade.plans import writes
 from tests.helpers import request, table
 
 WAITER = ("employee", "Waiter", None)
@@ -93,3 +94,29 @@ def test_typed_commands(spark):
     assert str(shift.start_time) == "2025-01-01 05:00:00" and str(shift.end_time) == "2025-01-01 06:00:00"
     status = commands_of(parsed, "update_table_status").first()
     assert (status.path_id, status.new_status) == (12, "Occupied")
+
+
+def test_body_must_be_one_object_and_numbers_whole(spark):
+    rows = [
+        request(1, "update_table_status", '{"status": "Occupied"} junk', path_id="1"),
+        request(2, "update_table_status", '{"status": "Occupied"}] junk', path_id="1"),
+        request(3, "update_table_status", '{"status": "Occupied"}, {}', path_id="1"),
+        request(4, "update_table_status", '  {"status": "Occupied"}  ', path_id="1"),
+        request(5, "create_payment", '{"order_id": 7.0000001, "method": "Cash"}'),
+        request(6, "create_payment", '{"order_id": "7.0000001", "method": "Cash"}'),
+        request(7, "create_payment", '{"order_id": 9223372036854775807, "method": "Cash"}'),
+        request(8, "create_payment", ""),
+        request(9, "create_payment", None),
+    ]
+    assert errors_of(spark, rows) == {1: ["body"], 2: ["body"], 3: ["body"], 5: ["order_id"], 6: ["order_id"],
+                                      8: ["body"], 9: ["body"]}
+
+
+def test_valid_commands_and_rejected_requests_are_written(spark, smallest, scratch):
+    target = f"{scratch}/validated"
+    returned = writes.validate_requests(spark, smallest, target).count()
+    written = {kind: spark.read.parquet(f"{target}/{kind}") for kind in (*KINDS, "rejected")}
+    log = spark.read.parquet(f"{smallest}/write_request.parquet")
+    assert written["rejected"].count() == returned > 0
+    assert sum(df.count() for df in written.values()) == log.select("seq").distinct().count()
+    assert dict(written["create_payment"].dtypes)["order_id"] == "bigint"
