@@ -1,7 +1,9 @@
 """Classifiers and rules, judged on texts that they were not fitted on."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -68,3 +70,18 @@ def test_measures_and_likelihood(spark, documents, prose):
     assert np.mean(bad) < np.mean(fine)
     assert score_texts(documents([]), good).count() == 0
     assert all(r["likely"] for r in score_texts(documents(["a b", None]), good.where(F.lit(False))).collect())
+
+
+def test_every_word_and_pair_has_a_ratio_of_its_own(spark, documents, prose):
+    texts = [prose(80, s) + " " + " ".join(random.Random(s).choices(["one", "two", "three"], k=20)) for s in range(300)]
+    good = spark.createDataFrame([(n,) for n in range(1, 301) if n % 3 == 0], "doc_id long")
+    own = [Counter([*(words := t.split()), *zip(words, words[1:])]) for t in texts]
+    whole, liked = sum(own, Counter()), sum((c for n, c in enumerate(own, 1) if n % 3 == 0), Counter())
+    docs = documents([*texts, texts[0]], [*range(1, 301), 1])  # the first row stands twice
+    whole.update(own[0])
+    share = liked.total() / whole.total()
+    plain = [sum(k * math.log((liked[g] + 5) / (whole[g] * share + 5)) for g, k in c.items()) / c.total() for c in own]
+    for sizes in ({}, {"most_common": 100, "part_grams": 2_000}, {"most_common": 0}):
+        rows = score_texts(docs, good, **sizes).collect()
+        assert len(rows) == 301
+        assert np.allclose([r["likelihood_ratio"] for r in rows], [plain[r["doc_id"] - 1] for r in rows], rtol=0, atol=1e-6)
