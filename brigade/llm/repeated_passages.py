@@ -1,19 +1,19 @@
-"""Removal of passages that repeat across a corpus, by content-defined chunks of lines.
-
-A rolling hash over two neighbouring lines decides where a chunk ends, so the same passage
-falls into the same chunks wherever it stands. A long line is a chunk of its own. Of all
-equal chunks of at least `PASSAGE` characters the first stays (lowest doc_id, then earliest
-in the text); the others are cut out. Chunks are matched by hash and then by their bytes.
-Everything here is made of DataFrame functions.
+"""Removal of passages that repeat across a corpus, line by line.
+
+A passage is a run of whole lines of at least `PASSAGE` characters. It is found by its pairs of
+neighbouring lines: where each pair of a run stands earlier in the corpus too (by doc_id, then
+by place in the text), the run is cut out. A line that is long enough is a passage by itself.
+Blank lines count neither for pairs nor for length and go with the passage around them. The
+earliest copy of every line stays. Lines are matched by 128 bits of hash. Everything here is made
+of DataFrame functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brigade.runtime import materialize
 
-PASSAGE = 150  # characters from which a repeated chunk counts as a passage
-ENDS = 2       # a chunk ends after one in so many short lines
+PASSAGE = 150  # characters from which a repeated run of lines counts as a passage
 
 
 def _once(value: Column, use) -> Column:
@@ -21,26 +21,35 @@ def _once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def chunks(text: Column, passage: int = PASSAGE) -> Column:
-    """The text's lines joined into chunks; with line breaks between them they give the text again."""
-    def begins(lines: Column) -> Column:
-        """Where each chunk begins."""
-        def cut(line: Column, at: Column) -> Column:
-            before = F.get(lines, at - 1)
-            rolling = F.xxhash64(F.coalesce(F.get(lines, at - 2), F.lit("")), before)
-            return (at == 0) | (F.length(line) >= passage) | (F.length(before) >= passage) | (F.pmod(rolling, F.lit(ENDS)) == 0)
+def _solid(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r")) != ""
+
 
-        return F.filter(F.transform(lines, lambda line, at: F.when(cut(line, at), at)), lambda at: at.isNotNull())
+def pieces(text: Column, passage: int = PASSAGE) -> Column:
+    """The text's long lines and its pairs of neighbouring lines, blank ones passed over.
+
+    a and b, hashes; pair; n, place among the lines that are not blank; start and stop, first and
+    last line; chars, length of the last line and, for a pair, head, that of the first.
+    """
+    def of(lines: Column) -> Column:
+        def piece(line: Column, n: Column, before: Column | None = None) -> Column:
+            first = line if before is None else before
+            hashes = [line[h] if before is None else F.xxhash64(before[h], line[h]) for h in ("a", "b")]
+            return F.struct(hashes[0].alias("a"), hashes[1].alias("b"), F.lit(before is not None).alias("pair"), n.alias("n"),
+                            first["at"].alias("start"), line["at"].alias("stop"), line["chars"].alias("chars"),
+                            (F.lit(-1) if before is None else before["chars"]).alias("head"))
 
-    def joined(lines: Column, starts: Column) -> Column:
-        return F.transform(starts, lambda at, n: F.array_join(
-            F.slice(lines, at + 1, F.coalesce(F.get(starts, n + 1), F.size(lines)) - at), "\n"))
+        long = F.transform(lines, lambda line, n: F.when(line["chars"] >= passage, piece(line, n)))
+        pairs = F.transform(lines, lambda line, n: F.when(n > 0, piece(line, n, F.get(lines, n - 1))))
+        return F.filter(F.concat(long, pairs), lambda one: one.isNotNull())
 
-    return _once(F.split(text, "\n", -1), lambda lines: _once(begins(lines), lambda starts: joined(lines, starts)))
+    lines = F.transform(F.split(text, "\n", -1), lambda line, at: F.when(_solid(line), F.struct(
+        at.alias("at"), F.length(line).alias("chars"), F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b"))))
+    return _once(F.filter(lines, lambda line: line.isNotNull()), of)
 
 
 def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE, name: str = "removed") -> DataFrame:
-    """`docs` with repeated passages cut out of `text`, and column `name` (int), the number of chunks cut.
+    """`docs` with repeated passages cut out of `text`, and column `name` (int), the number of lines cut, blank ones aside.
 
     A text without repeated passages stays byte for byte; a null text stays null. A text made
     up of repeats becomes empty. Repeated rows count as repeats of the first one. Other
@@ -49,20 +58,23 @@ def remove_repeated_passages(docs: DataFrame, passage: int = PASSAGE, name: str
     columns = [c for c in docs.columns if c != name]
     # stored once, so that every row keeps its number
     rows = materialize(docs.select(F.struct(*columns).alias("doc"), F.monotonically_increasing_id().alias("row")))
-    pieces = rows.select("row", F.col("doc.doc_id").alias("doc_id"), F.posexplode(chunks(F.col("doc.text"), passage)).alias("at", "chunk"))
-    pieces = pieces.where(F.length("chunk") >= passage).withColumn("hash", F.xxhash64("chunk"))
-
-    again = pieces.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    repeated = materialize(pieces.join(again, "hash"))
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "at")
-    first = repeated.groupBy("hash", "chunk").agg(F.min(place).alias("first")).select(
-        "hash", F.col("chunk").alias("same"), F.col("first.row").alias("first_row"), F.col("first.at").alias("first_at"))
-    cut = (repeated.join(first, "hash").where("chunk = same and not (row = first_row and at = first_at)")
-           .groupBy("row").agg(F.collect_set("at").alias("cut")))
-
-    kept = F.filter(F.transform(chunks(F.col("doc.text"), passage), lambda chunk, at: F.when(~F.array_contains("cut", at), chunk)),
-                    lambda chunk: chunk.isNotNull())
-    text = F.when(F.col("cut").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n"))
+    found = rows.select("row", F.col("doc.doc_id").alias("doc_id"), F.inline(pieces(F.col("doc.text"), passage)))
+
+    again = found.groupBy("a", "b").agg(F.count("*").alias("times")).where("times > 1").select("a", "b")
+    repeated = materialize(found.join(again, ["a", "b"]))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "n")
+    first = repeated.groupBy("a", "b").agg(F.min(place).alias("first")).select(
+        "a", "b", F.col("first.row").alias("first_row"), F.col("first.n").alias("first_n"))
+    later = repeated.join(first, ["a", "b"]).where("not (row = first_row and n = first_n)")
+    # within an unbroken run, place and number in order grow alike
+    run = F.col("n") - F.row_number().over(Window.partitionBy("row", "pair").orderBy("n"))
+    cut = (later.withColumn("run", run).groupBy("row", "pair", "run")
+           .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), (F.sum(F.col("chars") + 1) + F.min_by("head", "n")).alias("chars"))
+           .where(F.col("chars") >= passage).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("cut")))
+
+    within = lambda at: F.exists("cut", lambda run: at.between(run["start"], run["stop"]))
+    lines = F.split(F.col("doc.text"), "\n", -1)
+    text = F.when(F.col("cut").isNull(), F.col("doc.text")).otherwise(F.array_join(F.filter(lines, lambda line, at: ~within(at)), "\n"))
+    removed = F.when(F.col("cut").isNull(), 0).otherwise(F.size(F.filter(lines, lambda line, at: within(at) & _solid(line))))
     return rows.join(cut, "row", "left").select(
-        *((text if c == "text" else F.col("doc")[c]).alias(c) for c in columns),
-        F.coalesce(F.size("cut"), F.lit(0)).alias(name))
+        *((text if c == "text" else F.col("doc")[c]).alias(c) for c in columns), removed.alias(name))
