@@ -22,7 +22,6 @@ from brigade.llm.words import IS_SPACE, Words, word_blocks
 from brigade.runtime import materialize
 
 LEAST_RATIO = -0.15
-TRUSTED_TEXTS = 20_000   # trusted texts counted; the corpus is counted whole
 PRIOR = 5.0              # a word or pair expected less often than this says little
 COMMON = 1 << 18         # words and pairs whose ratios are sent to every task
 COMMON_SAMPLE = 5_000    # texts from which they are taken
@@ -162,12 +161,10 @@ def score_texts(docs: DataFrame, trusted: DataFrame, least: float = LEAST_RATIO,
 
     n_words; word_chars, code points in words; n_symbols, characters of #*$%&|<>; n_dup_lines,
     lines with a word that equal an earlier line; n_repeat_words, words within runs of three
-    that occur twice or more. `trusted` names texts by doc_id; at most TRUSTED_TEXTS of them,
-    chosen by hash, are counted. A text without words (or a null text) has ratio 0. `likely` is
-    ratio >= `least`.
+    that occur twice or more. `trusted` names texts by doc_id; all of them are
+    counted. A text without words (or a null text) has ratio 0. `likely` is ratio >= `least`.
     """
     ids = trusted.select(F.col("doc_id").cast("long")).where("doc_id is not null").distinct()
-    ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_TEXTS)
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64(F.col("doc_id").cast("long"), "text").alias("key"))
     marked = docs.join(small(materialize(ids.withColumn("is_trusted", F.lit(True)))), "doc_id", "left").select(
         "key", "text", F.coalesce("is_trusted", F.lit(False)).alias("trusted"))

@@ -85,3 +85,9 @@ def test_every_word_and_pair_has_a_ratio_of_its_own(spark, documents, prose):
         rows = score_texts(docs, good, **sizes).collect()
         assert len(rows) == 301
         assert np.allclose([r["likelihood_ratio"] for r in rows], [plain[r["doc_id"] - 1] for r in rows], rtol=0, atol=1e-6)
+
+
+def test_all_trusted_texts_count(spark):
+    docs = spark.range(20_050).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
+    # with the whole corpus trusted, no word is more frequent in trusted texts
+    assert score_texts(docs, docs).where("likelihood_ratio <> 0").count() == 0
