@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from brigade.llm.words import IS_SPACE, mix, word_blocks
+from brigade.runtime import materialize
 
 WIDTH = 5            # words in a shingle
 SIMILAR = 0.8        # least weighted share of common shingles
@@ -73,8 +74,9 @@ class Benchmark:
 
     ids: np.ndarray
     sets: list[np.ndarray]
-    known: np.ndarray            # all shingles of the items, sorted
+    known: np.ndarray            # all shingles of the items, and those that several items of the whole benchmark have, sorted
     weight: np.ndarray           # of each: rare ones weigh more
+    mine: np.ndarray             # whether the items here have it
     unknown: float               # weight of any other shingle
     total: np.ndarray            # weight of each item's shingles
     prints: np.ndarray
@@ -82,7 +84,8 @@ class Benchmark:
     low_bits: np.ndarray = field(default_factory=lambda: np.zeros(1 << 20, dtype=bool))  # of the known shingles
 
     @classmethod
-    def of(cls, ids: list, texts: list[str]) -> "Benchmark":
+    def of(cls, ids: list, texts: list[str], shared: tuple[int, np.ndarray, np.ndarray] | None = None) -> "Benchmark":
+        """`shared` is what `shared_shingles` tells of the whole benchmark, if these items are a piece of it."""
         found = []
         for block in word_blocks(pa.array(texts, pa.string()), space=SEPARATORS):
             runs, begins = block.shingles(WIDTH)
@@ -91,9 +94,15 @@ class Benchmark:
         ids, runs = np.array(ids, dtype=object)[keep], [found[n] for n in keep]
         sets = [np.unique(r) for r in runs]
         known, often = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-        own = cls(ids, sets, known, 1 + np.log(len(runs) / often), 1 + np.log(max(len(runs), 1)), np.empty(0), np.empty(0, np.uint64))
+        items, mine = len(runs), np.ones(len(known), dtype=bool)
+        if shared is not None:
+            items, several, times = shared
+            here, known = known, np.union1d(known, several)
+            often, mine = np.ones(len(known), dtype=np.int64), np.isin(known, here, assume_unique=True)
+            often[np.searchsorted(known, several)] = times
+        own = cls(ids, sets, known, 1 + np.log(items / often), mine, 1 + np.log(max(items, 1)), np.empty(0), np.empty(0, np.uint64))
         own.total = np.array([own.weigh(one)[0].sum() for one in sets])
-        own.low_bits[(known & np.uint64(0xFFFFF)).astype(np.intp)] = True
+        own.low_bits[(known[mine] & np.uint64(0xFFFFF)).astype(np.intp)] = True
         if len(runs):
             ends = np.cumsum([len(r) for r in runs])
             flat = np.concatenate(runs)
@@ -107,12 +116,12 @@ class Benchmark:
         return own
 
     def weigh(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weight of each shingle, and whether the benchmark has it."""
+        """The weight of each shingle, and whether the items here have it."""
         if not len(self.known):
             return np.full(len(shingles), self.unknown), np.zeros(len(shingles), dtype=bool)
         at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         has = self.known[at] == shingles
-        return np.where(has, self.weight[at], self.unknown), has
+        return np.where(has, self.weight[at], self.unknown), has & self.mine[at]
 
     def places(self, shingles: np.ndarray) -> np.ndarray:
         """Where `shingles` are ones that the benchmark has."""
@@ -163,13 +172,36 @@ class Benchmark:
         return best
 
 
-def _passes(docs: DataFrame, benchmark: DataFrame):
-    """The benchmark in shared pieces of about ITEMS items."""
+def shared_shingles(items: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """How many items have words, the shingles that several items have, sorted, and in how many each occurs.
+
+    A shingle of one item weighs as much as one that the benchmark lacks, so it needs no count.
+    """
+    def each(batches):
+        for batch in batches:
+            for block in word_blocks(batch.column("text"), space=SEPARATORS):
+                runs, begins = block.shingles(WIDTH)
+                sets = [np.unique(runs[a:b]) for a, b in zip(begins[:-1], begins[1:]) if b > a]
+                # the first shingle of each item stands for the item
+                heads = np.concatenate([np.empty(0, np.int64), *(np.arange(len(one)) == 0 for one in sets)]).astype(np.int64)
+                yield pa.record_batch([pa.array(np.concatenate([np.empty(0, np.uint64), *sets]).view(np.int64)), pa.array(heads)], ["shingle", "items"])
+
+    counts = materialize(items.select("text").mapInArrow(each, "shingle long, items long")
+                         .groupBy("shingle").agg(F.count("*").alias("times"), F.sum("items").alias("items")))
+    several = counts.where("times > 1").select("shingle", "times").toPandas()
+    shingles = several["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return counts.agg(F.sum("items")).first()[0] or 0, shingles[order], several["times"].to_numpy(dtype=np.int64)[order]
+
+
+def _passes(docs: DataFrame, benchmark: DataFrame, most: int):
+    """The benchmark in shared pieces of about `most` items, which weigh shingles alike."""
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
-    passes = max(1, -(-items.count() // ITEMS))
+    passes = max(1, -(-items.count() // most))
+    shared = shared_shingles(items) if passes > 1 else None
     for number in range(passes):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()
-        yield docs.sparkSession.sparkContext.broadcast(Benchmark.of([r["item_id"] for r in rows], [r["text"] for r in rows]))
+        yield docs.sparkSession.sparkContext.broadcast(Benchmark.of([r["item_id"] for r in rows], [r["text"] for r in rows], shared))
 
 
 def _leaks(texts: pa.Array, own: Benchmark):
@@ -181,12 +213,12 @@ def _leaks(texts: pa.Array, own: Benchmark):
                 yield block.row + n, int(block.first[n + 1] - block.first[n]), found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, most: int = ITEMS) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
     doc_id, item_id, similarity (0.8 to 1), first_word (from 0) and n_words of the most similar
     window. Clean documents have no row, nor do null or empty texts. Items with fewer than
-    WIDTH words match as a whole. `benchmark` (item_id, text) is taken ITEMS at a time, each
+    WIDTH words match as a whole. `benchmark` (item_id, text) is taken about `most` items at a time, each
     time with one pass over `docs`. Repeated rows give repeated results.
     """
     item = benchmark.schema["item_id"].dataType
@@ -207,7 +239,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return search
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return reduce(DataFrame.unionByName, (rows.mapInArrow(each(shared), schema) for shared in _passes(docs, benchmark)))
+    return reduce(DataFrame.unionByName, (rows.mapInArrow(each(shared), schema) for shared in _passes(docs, benchmark, most)))
 
 
 def mark_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaky") -> DataFrame:
@@ -224,6 +256,6 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, name: str = "leaky") -> Da
 
         return search
 
-    for shared in _passes(docs, benchmark):
+    for shared in _passes(docs, benchmark, ITEMS):
         docs = docs.mapInArrow(each(shared), columns)
     return docs
