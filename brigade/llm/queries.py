@@ -103,7 +103,7 @@ def token_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they give back."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
     docs = table(spark, location, "documents").select("doc_id", "text")
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks).drop("text"), ranks)
+    decoded = byte_pairs.encode(docs, ranks, check="decoded")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from brigade.llm.byte_pairs import SPLIT
+from brigade.llm.byte_pairs import SPLIT, byte_characters
 
 CHUNK = 20_000
 WORDS, MOVES = 400_000, 1_500_000  # stretches and transitions that a task remembers
@@ -27,13 +27,6 @@ WORDS, MOVES = 400_000, 1_500_000  # stretches and transitions that a task remem
 BOUNDARY = regex.compile(r"(?<=[\p{L}\p{N}\p{P}])(?=[ \n\t])")
 
 
-def byte_characters() -> dict[str, int]:
-    """The character that stands for each byte in vocabulary files: itself if visible, else the next from 256 on."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
-
-
 class Transducer:
     """Counts the tokens of single pre-tokens.
 
@@ -144,9 +137,8 @@ class Counter:
 
     def whole(self, text: str) -> int:
         """The same, by the transducer; the string of a special token counts as one."""
-        if self.special and (found := self.special.search(text)):
-            return self.whole(text[:found.start()]) + 1 + self.whole(text[found.end():])
-        return sum(self.transducer.count(piece.encode()) for piece in self.split.findall(text))
+        parts = self.special.split(text) if self.special else [text]
+        return len(parts) - 1 + sum(self.transducer.count(piece.encode()) for part in parts for piece in self.split.findall(part))
 
     def part(self, text: str) -> Part:
         first = BOUNDARY.search(text)

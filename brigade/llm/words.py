@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 BLOCK_BYTES = 1_000_000
 LOWER = np.arange(256, dtype=np.uint8)
@@ -25,6 +26,17 @@ def unused(df, name: str) -> str:
     return name
 
 
+def text_slices(batch: pa.RecordBatch, text: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about `size` bytes of text, so that what a task makes of them stays small."""
+    ends = np.cumsum(pa.compute.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < len(ends):
+        before = ends[begin - 1] if begin else 0
+        stop = max(begin + 1, int(np.searchsorted(ends, before + size, side="right")))
+        yield batch.slice(begin, stop - begin)
+        begin = stop
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values; a bijection, so it adds no collisions."""
     x = np.asarray(x, dtype=np.uint64).copy()

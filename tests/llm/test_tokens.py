@@ -17,7 +17,7 @@ def mixed(n):
     return ["".join(own.choice("ab  'stré漢1.?!\n\t<|> 　 \x1ć😀lmdv") for _ in range(own.randint(0, 90))) for _ in range(n)]
 
 
-TEXTS = ODD + mixed(400) + ["a<|endoftext|> b", "<|endoftext|>", "it's  they'll\n\n go"]
+TEXTS = ODD + mixed(400) + ["a<|endoftext|> b", "<|endoftext|>", "<|endoftext|>" * 5_000, "a <|endoftext|> " * 3_000, "it's  they'll\n\n go"]
 
 
 @pytest.mark.parametrize("chunk", [7, 40, 20_000])
