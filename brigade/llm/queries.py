@@ -1,4 +1,4 @@
-"""The operators of this package applied to a folder with `documents`, `labels` and `benchmark`.
+"""The operators of this package applied to a folder with `documents`, `labels`, `benchmark` and `embeddings`.
 
 Every function takes (spark, location), works on the whole table and returns one row per
 document unless it says otherwise.
@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brigade.llm import byte_pairs, decontaminate, likelihood, rule_ensemble, secret_scan, sharding, toxicity
+from brigade.llm.filter_audit import audit_filters
+from brigade.llm.packing import pack_documents
 from brigade.llm.repeated_passages import remove_repeated_passages
 from brigade.llm.similar_texts import Likeness, similar_texts
 from brigade.llm.token_counts import count_tokens
+from brigade.llm.whitening import whiten
 
 SHARDS = 40
 TOKEN_LIMIT = 512
@@ -107,3 +110,20 @@ def token_round_trip(spark: SparkSession, location: str) -> DataFrame:
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_order_audit(spark: SparkSession, location: str) -> DataFrame:
+    """What five text filters remove in each order they can run, by language: one row per language, order and step."""
+    return audit_filters(table(spark, location, "documents"), table(spark, location, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The sixteen strongest whitened components of every embedding: one row per vector and component."""
+    return whiten(table(spark, location, "embeddings"))
+
+
+def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
+    """Where each piece of every document stands in training sequences of up to 1,024 tokens: one row per piece."""
+    packed = pack_documents(table(spark, location, "documents"), vocabulary("byte_bpe_50k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+                         "window", "step_id")
