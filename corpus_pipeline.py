@@ -15,6 +15,8 @@ from brigade.llm.similar_texts import keep_one_of_each
 from brigade.llm.words import unused
 from brigade.runtime import materialize
 
+VISIBLE = r"[^\x20\x09-\x0D]"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that the toxicity model scores below one half."""
@@ -27,7 +29,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, location: str) -
     """Documents without passages that an earlier one has; those made up of nothing else go."""
     removed = unused(docs, "removed")
     cut = remove_repeated_passages(docs, name=removed)
-    return cut.where((F.col(removed) == 0) | (F.trim("text") != "")).select(*docs.columns)
+    return cut.where((F.col(removed) == 0) | F.col("text").rlike(VISIBLE)).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
