@@ -29,7 +29,7 @@ SIMILAR = 0.8        # least weighted share of common shingles
 RADIUS = 19          # two texts at SIMILAR differ in 10 of 64 bits on average, in over 19 about once in a thousand
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and length
 ITEMS = 4_000        # benchmark items held in memory at once
-WINDOWS = 2_000      # windows looked up at once
+WINDOWS = 2_000      # places of a text whose windows are looked up at once
 
 # Punctuation separates words here, so that quotes and commas around a passage do not matter.
 SEPARATORS = IS_SPACE | np.isin(np.arange(256), np.frombuffer(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", dtype=np.uint8))
@@ -154,7 +154,8 @@ class Benchmark:
             total = distinct_weight(place, again, weight, begins, length)
             shared = distinct_weight(known, again[known], weight[known], begins, length)
             can = begins[shared >= SIMILAR * total - 1e-9]
-            for some in np.split(can, range(WINDOWS, len(can), WINDOWS)) if len(can) else ():
+            # windows far apart in a long text are looked up apart, as what lies between them takes memory
+            for some in np.split(can, np.flatnonzero(np.diff(can // WINDOWS)) + 1) if len(can) else ():
                 low, high = some[0], some[-1] + length
                 window, item = self.within(fingerprints(shingles[low:high], weight[low:high], some - low, some - low + length))
                 own, other = total[some[window]], self.total[item]

@@ -1,7 +1,7 @@
 """Words and shingles of whole Arrow text columns as 64-bit hashes.
 
 A word is a run of bytes other than space and the ASCII controls 9 to 13. Texts are
-hashed about a megabyte at a time, so memory stays bounded by the longest text.
+hashed about a quarter megabyte at a time, so memory stays bounded by the longest text.
 """
 
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 250_000
 BROADCAST_ROWS = 1_000_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
