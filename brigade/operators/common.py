@@ -16,6 +16,11 @@ def distinct_lines(order_item: DataFrame, by_order: bool = False) -> DataFrame:
     return order_item.dropDuplicates()
 
 
+def only(df: DataFrame, ids: DataFrame | None, key: str) -> DataFrame:
+    """The rows of `df` whose `key` is in `ids`, a table of ids in which repeats change nothing; all rows without one."""
+    return df if ids is None else df.join(ids.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_semi")
+
+
 def countable_lines(order_item: DataFrame, menu_dish: DataFrame, by_order: bool = False) -> DataFrame:
     """Distinct order lines with a quantity of at least 1 and a known dish, carrying
     the dish's current price (null when the dish has no price)."""

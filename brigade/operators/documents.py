@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from brigade.operators.common import distinct_lines, recipe_bridge
+from brigade.operators.common import distinct_lines, only, recipe_bridge
 
 
 def _empty_if_null(col: str, element_type) -> F.Column:
@@ -34,9 +34,10 @@ def order_items(order_item: DataFrame, menu_dish: DataFrame) -> DataFrame:
 
 
 def order_detail(guest_order: DataFrame, order_item: DataFrame, menu_dish: DataFrame,
-                 guest: DataFrame, employee: DataFrame) -> DataFrame:
+                 guest: DataFrame, employee: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Each order whose customer and employee exist, with its priced lines and the
-    total due (as order_totals gives)."""
+    total due (as order_totals gives). With `ids` (order_id), only those orders."""
+    guest_order, order_item = only(guest_order, ids, "order_id"), only(order_item, ids, "order_id")
     customers = guest.select(
         "customer_id", F.col("name").alias("customer_name"), F.col("phone").alias("customer_phone")
     )
@@ -63,9 +64,25 @@ def order_detail(guest_order: DataFrame, order_item: DataFrame, menu_dish: DataF
     )
 
 
-def customer_history(guest: DataFrame, guest_order: DataFrame, payment: DataFrame) -> DataFrame:
+def open_orders(asked: DataFrame, guest_order: DataFrame, order_item: DataFrame, menu_dish: DataFrame,
+                guest: DataFrame, employee: DataFrame) -> DataFrame:
+    """The documents of the orders asked for, one row per id.
+
+    `asked` has order_id and seq, one row per request for an order. requests counts the distinct
+    seqs; found is false, and the document's columns are null, where an id leads to no document.
+    """
+    counted = asked.groupBy("order_id").agg(F.count_distinct("seq").alias("requests"))
+    documents = order_detail(guest_order, order_item, menu_dish, guest, employee, asked).withColumn("found", F.lit(True))
+    return counted.join(documents, "order_id", "left").select(
+        "order_id", "requests", F.coalesce("found", F.lit(False)).alias("found"), "order_time", "customer_name",
+        "customer_phone", "employee_name", "items", "total")
+
+
+def customer_history(guest: DataFrame, guest_order: DataFrame, payment: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Each customer with every order and its payment, newest first: an unpaid order
-    appears once with null payment fields, an order paid twice appears twice."""
+    appears once with null payment fields, an order paid twice appears twice. With
+    `ids` (customer_id), only those customers."""
+    guest, guest_order = only(guest, ids, "customer_id"), only(guest_order, ids, "customer_id")
     orders = guest_order.select("order_id", "order_time", "customer_id")
     paid = payment.select("order_id", "payment_id", "amount", "method")
     element = F.struct("order_id", "order_time", "payment_id", "amount", "method")
@@ -97,9 +114,11 @@ def customer_history(guest: DataFrame, guest_order: DataFrame, payment: DataFram
     )
 
 
-def dish_detail(menu_dish: DataFrame, ingredient: DataFrame) -> DataFrame:
+def dish_detail(menu_dish: DataFrame, ingredient: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Each dish with category, menu and its recipe's ingredients and suppliers, by
-    ingredient_id; ids that are not ingredients are left out."""
+    ingredient_id; ids that are not ingredients are left out. With `ids` (dish_id),
+    only those dishes."""
+    menu_dish = only(menu_dish, ids, "dish_id")
     names = ingredient.select(
         "ingredient_id", F.col("name").alias("ingredient_name"), "supplier_name"
     )

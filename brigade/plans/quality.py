@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brigade.operators import accounts, database
 from brigade.operators import quality as Q
 from brigade.runtime import new_run_folder
 from brigade.sources.schemas import STORED_TABLES
-from brigade.sources.tables import load_tables
+from brigade.sources.sinks import write_table
+from brigade.sources.tables import load_tables, read_table
 
 
 def _stored(spark, location):
@@ -37,6 +39,24 @@ def clean_restaurant_tables(spark: SparkSession, location: str, target: str | No
     return Q.clean_tables(_stored(spark, location), target or new_run_folder(spark, "clean_tables"))
 
 
+def merge_duplicate_customers(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Write guest with one row per person, and guest_order and reservation with the kept ids, to `target`;
+    return the merged accounts with the ids that each replaces."""
+    guest, guest_order, reservation = (read_table(spark, location, n) for n in ("guest", "guest_order", "reservation"))
+    people, tables = accounts.merge_duplicate_customers(guest, guest_order, reservation)
+    target = target or new_run_folder(spark, "merged_customers")
+    for name, df in tables.items():
+        write_table(df, f"{target}/{name}")
+    return people
+
+
+def build_database_tables(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Load the database's normalized tables below `target`, customers merged, and count what each took and refused."""
+    exports = _stored(spark, location)
+    merged = accounts.merge_duplicate_customers(*(exports[n] for n in ("guest", "guest_order", "reservation")))[1]
+    return database.build_database_tables(exports | merged, target or new_run_folder(spark, "database"))
+
+
 # DuckDB statements of the same results over views named like the tables.
 
 CHECK_UNIQUE_KEYS_SQL = """
