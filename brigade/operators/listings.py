@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brigade.functions.intervals import overlap_join
 from brigade.functions.text import contains_ci, fold, sort_key, starts_with_ci
-from brigade.operators.common import distinct_lines, recipe_bridge
+from brigade.operators.common import distinct_lines, only, recipe_bridge
 
 
 def _names(guest: DataFrame, employee: DataFrame):
@@ -216,8 +216,10 @@ def lookup_by_key(keys: DataFrame, table: DataFrame, key: str, columns) -> DataF
     )
 
 
-def payment_detail(payment: DataFrame, guest_order: DataFrame, guest: DataFrame, employee: DataFrame) -> DataFrame:
-    """Flat receipt per payment whose order, customer and employee exist."""
+def payment_detail(payment: DataFrame, guest_order: DataFrame, guest: DataFrame, employee: DataFrame,
+                   ids: DataFrame | None = None) -> DataFrame:
+    """Flat receipt per payment whose order, customer and employee exist. With `ids` (payment_id), only those payments."""
+    payment = only(payment, ids, "payment_id")
     orders = guest_order.select("order_id", "order_time", "customer_id", "employee_id")
     customers = guest.select("customer_id", F.col("name").alias("customer_name"), "phone", "email")
     employees = employee.select("employee_id", F.col("name").alias("employee_name"))
@@ -257,9 +259,11 @@ def overlapping_stored_shifts(shift: DataFrame) -> DataFrame:
     ).dropDuplicates(["shift_id_a", "shift_id_b"])
 
 
-def ingredient_demand(order_item: DataFrame, menu_dish: DataFrame, ingredient: DataFrame) -> DataFrame:
+def ingredient_demand(order_item: DataFrame, menu_dish: DataFrame, ingredient: DataFrame,
+                      ids: DataFrame | None = None) -> DataFrame:
     """Order lines expanded through recipes: one row per line and ingredient, needing
-    the line's quantity (one unit per portion)."""
+    the line's quantity (one unit per portion). With `ids` (order_id), only those orders."""
+    order_item = only(order_item, ids, "order_id")
     lines = distinct_lines(order_item).filter(F.col("quantity") >= 1)
     names = ingredient.select("ingredient_id", F.col("name").alias("ingredient_name"))
     return (

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brigade.operators.common import countable_lines, line_values, recipe_bridge
+from brigade.operators.common import countable_lines, line_values, only, recipe_bridge
 
 MONEY_SUM = "decimal(20,2)"
 VALUE_SUM = "decimal(31,2)"
@@ -207,8 +207,9 @@ def order_summary(guest_order: DataFrame, order_item: DataFrame, menu_dish: Data
     )
 
 
-def order_totals(guest_order: DataFrame, order_item: DataFrame, menu_dish: DataFrame) -> DataFrame:
-    """Amount due for every order at current prices; 0.00 with no priced lines."""
+def order_totals(guest_order: DataFrame, order_item: DataFrame, menu_dish: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Amount due for every order at current prices; 0.00 with no priced lines. With `ids` (order_id), only those orders."""
+    guest_order, order_item = only(guest_order, ids, "order_id"), only(order_item, ids, "order_id")
     values = line_values(order_item, menu_dish)
     return guest_order.select("order_id").join(values, "order_id", "left").select(
         "order_id", F.coalesce("total", F.lit(0)).cast(VALUE_SUM).alias("total")

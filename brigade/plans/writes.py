@@ -15,7 +15,9 @@ from brigade.operators import commands as W
 from brigade.operators.log import transaction_log as build_log
 from brigade.operators.replay import replay_log
 from brigade.operators import requests as Rq
-from brigade.operators.stock import apply_stock_commands, process_inventory as deduct_stock, with_stock
+from brigade.operators.documents import open_orders
+from brigade.operators.stock import apply_stock_commands, inventory_shortages as find_shortages
+from brigade.operators.stock import process_inventory as deduct_stock, with_stock
 from brigade.operators.listings import low_stock
 from brigade.runtime import materialize, new_run_folder
 from brigade.sources.schemas import STORED_TABLES
@@ -138,6 +140,22 @@ def process_inventory(spark: SparkSession, location: str, target: str | None = N
     return _finish(spark, "process_inventory", result, target)
 
 
+def inventory_shortages(spark: SparkSession, location: str) -> DataFrame:
+    """The ingredients that ran short for each refused stock deduction, by order line."""
+    tables = _t(spark, location, "order_item", "menu_dish", "ingredient")
+    ledger = apply_stock_commands(_commands(spark, location, "process_inventory"), *tables)
+    return find_shortages(ledger.refused, *tables)
+
+
+def open_requested_orders(spark: SparkSession, location: str) -> DataFrame:
+    """The documents of the orders that valid payment and stock requests name, one row per id asked for."""
+    (write_request,) = _t(spark, location, "write_request")
+    parsed = Rq.parse_requests(write_request.filter(F.col("kind").isin("create_payment", "process_inventory")))
+    asked = materialize(parsed.filter(F.size("errors") == 0).select("seq", F.when(
+        F.col("kind") == "create_payment", F.col("order_id")).otherwise(F.col("path_id")).alias("order_id")))
+    return open_orders(asked, *_t(spark, location, "guest_order", "order_item", "menu_dish", "guest", "employee"))
+
+
 def low_stock_after_processing(spark: SparkSession, location: str, target: str | None = None,
                                threshold: int = 10) -> DataFrame:
     """Apply stock deductions and stock settings in one seq order, write the

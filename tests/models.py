@@ -323,3 +323,21 @@ def replay(commands_by_kind, t):
                 next_admin += 1
                 out[seq] = (201, next_admin)
     return out, stock, status
+
+
+def shortages(outcomes, orders, stock, lines, dishes):
+    """(seq, order_item_id, ingredient_id, needed, available) of every short line, commands taken one at a time."""
+    recipes = {d["dish_id"]: sorted(set(d["ingredient_ids"] or [])) for d in dishes}
+    stock, found = dict(stock), []
+    for seq, order in enumerate(orders, 1):
+        left = dict(stock)
+        own = sorted((r for r in lines if r["order_id"] == order), key=lambda r: r["order_item_id"])
+        for line in own:
+            for i in recipes[line["dish_id"]]:
+                if line["quantity"] <= left[i]:
+                    left[i] -= line["quantity"]
+                elif outcomes[seq][0] == 409:
+                    found.append((seq, line["order_item_id"], i, line["quantity"], left[i]))
+        if outcomes[seq][0] == 200:
+            stock = left
+    return sorted(found)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from brigade.plans import listings, quality, reports, writes
+from brigade.plans import listings, planning, quality, reports, writes
 from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -47,6 +47,8 @@ CASES = [
     (quality.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
     (writes.audit_permissions, writes.AUDIT_PERMISSIONS_SQL),
     (writes.late_requests, writes.LATE_REQUESTS_SQL),
+    (planning.dishes_ordered_together, planning.DISHES_ORDERED_TOGETHER_SQL),
+    (planning.staffing_by_hour, planning.STAFFING_BY_HOUR_SQL),
 ]
 
 
