@@ -188,8 +188,7 @@ def clean_tables(tables: dict, target: str) -> DataFrame:
             .select(*raw.columns, "rules", "quarantined")
         )
         marked.write.mode("errorifexists").partitionBy("quarantined").parquet(f"{target}/{table}")
-        written = spark.read.parquet(f"{target}/{table}").withColumn(
-            "quarantined", F.col("quarantined").cast("boolean"))
+        written = spark.read.schema(marked.schema).parquet(f"{target}/{table}")  # an empty table has no file to take it from
         counts.append(
             raw.agg(F.count(F.lit(1)).alias("rows_in")).crossJoin(written.agg(
                 F.count(F.when(~F.col("quarantined"), 1)).alias("rows_kept"),

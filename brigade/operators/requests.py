@@ -121,8 +121,10 @@ def parse_requests(write_request: DataFrame) -> DataFrame:
     fields that break a rule (empty when valid) and every typed body field.
 
     Unknown fields are ignored and missing required fields fail. Integers may be
-    JSON numbers or numeric texts of integer value; ids must be at least 1.
+    JSON numbers or numeric texts of integer value; ids must be at least 1. Of a key that
+    a body repeats the last value counts, which is a setting of the session.
     """
+    write_request.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     df = distinct_requests(write_request).withColumn(BODY, parse_body("body"))
     df = extract_fields(df, BODY_FIELDS).withColumn("_is_object", body_is_object())
     kind = F.col("kind")

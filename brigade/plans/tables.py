@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brigade.runtime import new_run_folder
 from brigade.sources.schemas import TABLE_NAMES
 from brigade.sources.sinks import write_table
-from brigade.sources.tables import read_table
+from brigade.sources.tables import check_parts, read_table, table_path
 
 
 def load_restaurant_tables(spark: SparkSession, location: str, target: str | None = None,
@@ -19,8 +19,10 @@ def load_restaurant_tables(spark: SparkSession, location: str, target: str | Non
     target = target or new_run_folder(spark, "typed_tables")
     counts = []
     for name in TABLE_NAMES:
-        write_table(read_table(spark, location, name, fmt), f"{target}/{name}")
-        copy = spark.read.parquet(f"{target}/{name}")
+        table = read_table(spark, location, name, fmt)
+        check_parts(table, name, fmt)
+        write_table(table, table_path(target, name))
+        copy = read_table(spark, target, name, verify=False)
         counts.append(copy.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
                       .select(F.lit(name).alias("table_name"), "row_count"))
     return reduce(DataFrame.unionByName, counts)

@@ -6,11 +6,16 @@ Reads stay lazy: Catalyst prunes the columns and pushes the filters of each quer
 down to the scan.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brigade.sources.schemas import SCHEMAS, TABLE_NAMES
 
 
+PART_READERS = 16  # part files whose schemas are read at once
+
+
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
@@ -37,6 +42,18 @@ def check_schema(name, actual):
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
 
+def check_parts(table: DataFrame, name: str, fmt: str = "parquet") -> None:
+    """Raise SchemaMismatch if any part file of a stored table lacks a declared column or has another type.
+
+    Spark takes a table's schema from some of its files and fills what others lack with nulls.
+    """
+    if fmt in ("parquet", "orc"):
+        schema_of = lambda path: table.sparkSession.read.format(fmt).load(path).schema
+        with ThreadPoolExecutor(PART_READERS) as readers:
+            for schema in readers.map(schema_of, table.inputFiles()):
+                check_schema(name, schema)
+
+
 _verified = set()
 
 

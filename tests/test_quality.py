@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from brigade.operators import quality as Q
 from brigade.operators import reports as R
 from brigade.plans import quality, tables
+from brigade.sources.schemas import STORED_TABLES
 from brigade.sources.tables import SchemaMismatch, read_table
 from tests.conftest import data_root
 from tests.helpers import money, table
@@ -52,6 +53,26 @@ def test_cleaning_accounts_for_every_row(spark, scratch):
     assert kept.groupBy("order_item_id").count().filter("count > 1").count() == 0
 
 
+def test_cleaning_counts_kept_and_quarantined_rows(spark, scratch):
+    made_up = {"branch": [(1, "A", "x"), (2, "B", None)], "order_item": [(1, 1, 1, 2), (1, 1, 1, 2), (2, 1, 1, 0), (3, 9, 1, 1), (4, 1, 1, 1), (4, 1, 1, 2)],
+               "guest_order": [(1, None, 1, 1)], "guest": [(1, "G", None, None, None)], "employee": [(1, "E", money(1), 1, "Chef", 1)],
+               "menu_dish": [(1, "D", money(1), 1, "C", 1, "M", 1, None)]}
+    counts = Q.clean_tables({name: table(spark, name, made_up.get(name, [])) for name in STORED_TABLES}, f"{scratch}/clean").collect()
+    found = {r[0]: tuple(r)[1:] for r in counts}
+    assert found["branch"] == (2, 1, 1, 0) and found["order_item"] == (6, 1, 4, 1) and found["payment"] == (0, 0, 0, 0) and len(found) == 11
+
+
+def test_load_fails_if_one_part_lacks_a_column(spark, scratch):
+    for name in STORED_TABLES + ("write_request",):
+        table(spark, name, []).write.parquet(f"{scratch}/{name}.parquet")
+    table(spark, "branch", [(1, "A", "x")]).write.mode("append").parquet(f"{scratch}/branch.parquet")
+    assert {r.row_count for r in tables.load_restaurant_tables(spark, scratch, f"{scratch}/good").collect()} == {0, 1}
+    assert read_table(spark, f"{scratch}/good", "branch").count() == 1
+    table(spark, "branch", [(2, "B", "y")]).drop("location").write.mode("append").parquet(f"{scratch}/branch.parquet")
+    with pytest.raises(SchemaMismatch):
+        tables.load_restaurant_tables(spark, scratch, f"{scratch}/bad")
+
+
 def test_load_fails_on_a_type_mismatch(spark, scratch):
     bad = os.path.join(scratch, "bad")
     os.makedirs(bad)

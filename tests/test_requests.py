@@ -112,6 +112,12 @@ def test_body_must_be_one_object_and_numbers_whole(spark):
                                       8: ["body"], 9: ["body"]}
 
 
+def test_a_repeated_key_counts_with_its_last_value(spark):
+    body = '{"order_id": 0, "method": "Cash", "order_id": 7}'
+    log = table(spark, "write_request", [request(1, "create_payment", body)])
+    assert [(r["errors"], r["order_id"]) for r in parse_requests(log).collect()] == [([], 7)]
+
+
 def test_valid_commands_and_rejected_requests_are_written(spark, smallest, scratch):
     target = f"{scratch}/validated"
     returned = writes.validate_requests(spark, smallest, target).count()

@@ -72,7 +72,8 @@ def test_validation_stream_equals_batch_and_restarts(spark, scratch):
     assert_same_rows(again.collect(), expected.collect())
 
 
-def test_order_stream_equals_batch_across_restarts(spark, scratch):
+@pytest.mark.parametrize("deliveries", [(0, 1, 2), (2, 1, 0)], ids=["in order", "latest first"])
+def test_order_stream_equals_batch_across_restarts(spark, scratch, deliveries):
     source = os.path.join(data_root(), "sf0.001")
     batch = writes.place_orders(spark, source, os.path.join(scratch, "batch"))
     expected_orders = spark.read.parquet(os.path.join(scratch, "batch", "guest_order")).collect()
@@ -86,10 +87,10 @@ def test_order_stream_equals_batch_across_restarts(spark, scratch):
     for name in ("guest", "employee", "menu_dish", "guest_order", "order_item"):
         os.makedirs(inbox, exist_ok=True)
         shutil.copy(os.path.join(source, f"{name}.parquet"), os.path.join(inbox, f"{name}.parquet"))
-    shutil.copytree(os.path.join(staged, "part0"), os.path.join(inbox, "part0"))
-    shutil.copytree(os.path.join(staged, "part1"), os.path.join(inbox, "part1"))
+    for part in deliveries[:2]:
+        shutil.copytree(os.path.join(staged, f"part{part}"), os.path.join(inbox, f"part{part}"))
     place_orders_stream.stream_place_orders(spark, inbox, target, files_per_batch=1)
-    shutil.copytree(os.path.join(staged, "part2"), os.path.join(inbox, "part2"))
+    shutil.copytree(os.path.join(staged, f"part{deliveries[2]}"), os.path.join(inbox, f"part{deliveries[2]}"))
     resumed = place_orders_stream.stream_place_orders(spark, inbox, target, files_per_batch=1)
     assert_same_rows(resumed.collect(), batch.collect())
     streamed_orders = spark.read.parquet(os.path.join(target, "orders")).drop("batch_id").collect()
