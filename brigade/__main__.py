@@ -12,7 +12,7 @@ import importlib
 from pyspark.sql import SparkSession
 
 MODULES = ("brigade.plans.reports", "brigade.plans.listings", "brigade.plans.documents",
-           "brigade.plans.quality", "brigade.plans.tables", "brigade.plans.writes",
+           "brigade.plans.planning", "brigade.plans.quality", "brigade.plans.tables", "brigade.plans.writes",
            "brigade.streaming.daily_sales", "brigade.streaming.place_orders_stream",
            "brigade.streaming.request_validation")
 
