@@ -322,3 +322,21 @@ def table_bookings_by_day(reservation: DataFrame, dining_table: DataFrame) -> Da
         "branch_id", "day", F.col("bookings").cast("long"), F.col("tables_booked").cast("long"),
         F.col("tables").cast("long"),
     ).orderBy("branch_id", "day")
+
+
+def dish_income(guest_order: DataFrame, order_item: DataFrame, menu_dish: DataFrame, payment: DataFrame) -> DataFrame:
+    """What guests paid for each dish by month: month, dish_id, portions, income.
+
+    An order's payments are split among its lines in proportion to quantity times current price;
+    lines without a price take no part. Income of orders with no such line stands under a null
+    dish_id with 0 portions, so that all income equals all payments of known orders.
+    """
+    lines = countable_lines(order_item, menu_dish, by_order=True).where(F.col("price") > 0)
+    dishes = lines.groupBy("order_id", "dish_id").agg(
+        F.sum("quantity").alias("portions"), F.sum(F.col("quantity") * F.col("price")).cast("double").alias("value"))
+    totals = dishes.groupBy("order_id").agg(F.sum("value").alias("total"))
+    paid = payment.groupBy("order_id").agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("paid"))
+    month = F.trunc(F.to_date("order_time"), "month").alias("month")
+    shares = guest_order.select("order_id", month).join(paid, "order_id").join(dishes.join(totals, "order_id"), "order_id", "left")
+    share = F.coalesce(F.col("paid") * F.col("value") / F.col("total"), F.col("paid"))
+    return shares.groupBy("month", "dish_id").agg(F.coalesce(F.sum("portions"), F.lit(0)).cast("long").alias("portions"), F.sum(share).alias("income"))

@@ -4,7 +4,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brigade.operators import bookings, loyalty
 from brigade.operators import planning as P
+from brigade.runtime import new_run_folder
+from brigade.sources.sinks import write_table
 from brigade.sources.tables import read_table
 
 FIRST_DAY = dt.date(2025, 12, 1)
@@ -29,6 +32,18 @@ def forecast_ingredient_demand(spark: SparkSession, location: str, first_day: dt
     return P.forecast_ingredient_demand(*_t(spark, location, "guest_order", "order_item", "menu_dish", "ingredient"), first_day)
 
 
+def predict_returning_customers(spark: SparkSession, location: str, first_day: dt.date = FIRST_DAY) -> DataFrame:
+    """How likely each customer is to order within 30 days from `first_day`, for choosing whom to invite back."""
+    return loyalty.predict_returning_customers(*_t(spark, location, "guest", "guest_order"), first_day)
+
+
+def resolve_double_bookings(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Write reservation, with bookings moved off tables booked twice, to `target`; return the bookings that had to move."""
+    moves, reservation = bookings.resolve_double_bookings(*_t(spark, location, "reservation", "dining_table"))
+    write_table(reservation, f"{target or new_run_folder(spark, 'resolved_bookings')}/reservation")
+    return moves.select("reservation_id", "reservation_time", "table_id", "new_table_id")
+
+
 # DuckDB statements of the same results over views named like the tables.
 
 DISHES_ORDERED_TOGETHER_SQL = """

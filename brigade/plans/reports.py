@@ -90,6 +90,11 @@ def approx_daily_customers(spark: SparkSession, location: str, log_size: int = 1
     return R.approx_daily_customers(*_t(spark, location, "guest_order"), log_size)
 
 
+def dish_income(spark: SparkSession, location: str) -> DataFrame:
+    """What guests really paid, split among the dishes they ordered, by month."""
+    return R.dish_income(*_t(spark, location, "guest_order", "order_item", "menu_dish", "payment"))
+
+
 # DuckDB statements of the same results over views named like the tables; tests
 # compare each job with its statement.
 
@@ -221,3 +226,13 @@ SELECT o.order_id, o.order_time, o.customer_id, v.total::DECIMAL(31,2) AS total
 FROM guest_order o JOIN v USING (order_id)
 WHERE v.total > 0 AND o.order_id NOT IN (SELECT order_id FROM payment)
 """
+
+DISH_INCOME_SQL = """
+WITH l AS (SELECT order_id, dish_id, quantity, quantity * price AS value
+  FROM (SELECT DISTINCT * FROM order_item) JOIN menu_dish USING (dish_id) WHERE quantity >= 1 AND price > 0),
+p AS (SELECT order_id, coalesce(sum(amount), 0)::DOUBLE AS paid FROM payment GROUP BY order_id),
+s AS (SELECT date_trunc('month', order_time)::DATE AS month, dish_id, coalesce(quantity, 0) AS portions,
+    coalesce(paid * value::DOUBLE / sum(value::DOUBLE) OVER (PARTITION BY order_id), paid) AS income
+  FROM guest_order JOIN p USING (order_id) LEFT JOIN l USING (order_id))
+SELECT month, dish_id, sum(portions)::BIGINT AS portions, sum(income) AS income FROM s GROUP BY month, dish_id
+"""

@@ -19,6 +19,7 @@ CASES = [
     (reports.branch_sales, reports.BRANCH_SALES_SQL),
     (reports.supplier_reorder_list, reports.SUPPLIER_REORDER_LIST_SQL),
     (reports.table_bookings_by_day, reports.TABLE_BOOKINGS_BY_DAY_SQL),
+    (reports.dish_income, reports.DISH_INCOME_SQL),
     (listings.list_orders, listings.LIST_ORDERS_SQL),
     (listings.list_orders_for_customer_day, listings.LIST_ORDERS_FOR_CUSTOMER_DAY_SQL),
     (listings.list_payments, listings.LIST_PAYMENTS_SQL),
