@@ -8,6 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brigade.runtime import materialize
+
 RECENT_DAYS = (30, 90, 365)   # spans whose orders count apart from all orders
 
 
@@ -33,10 +35,12 @@ def predict_returning_customers(guest: DataFrame, guest_order: DataFrame, first_
     `days` days before it how order counts up to then went with coming back; later orders are
     never read. If nobody had ordered by then, there is nothing to learn and everyone gets one half.
     """
-    known = guest_order.where(F.col("order_time") < _midnight(first_day)).join(guest.select("customer_id"), "customer_id", "left_semi")
+    earlier = guest_order.where(F.col("order_time") < _midnight(first_day))
+    # orders are counted before the join, as one customer may have a large share of them
+    habits = lambda day: order_habits(earlier, day, days).join(guest.select("customer_id"), "customer_id", "left_semi")
     features = VectorAssembler(inputCols=["ever", *[f"last_{n}" for n in RECENT_DAYS]], outputCol="features")
-    past = features.transform(order_habits(known, first_day - dt.timedelta(days=days), days))
-    now = features.transform(order_habits(known, first_day, days))
+    past = features.transform(materialize(habits(first_day - dt.timedelta(days=days))))
+    now = features.transform(habits(first_day))
     if past.isEmpty():
         return now.select("customer_id", F.lit(0.5).alias("return_probability"))
     model = LogisticRegression(labelCol="returned", family="binomial", regParam=1e-4).fit(past)
