@@ -44,5 +44,5 @@ def export_order_documents(spark: SparkSession, location: str, target: str | Non
     """Write one JSON document per order (nulls kept, empty item arrays as []) to
     `target`, or to a new folder under the shared checkpoint folder."""
     docs = order_detail(spark, location)
-    write_json_documents(docs, target or new_run_folder(spark, "order_documents"))
+    write_json_documents(docs, target or new_run_folder(spark, "order_documents"), compression="gzip")
     return docs

@@ -24,3 +24,10 @@ def in_ten_parts(df):
 
 def test_order_totals(tables):
     assert in_ten_parts(reports.order_totals(tables["guest_order"], tables["order_item"], tables["menu_dish"]))
+
+
+def test_order_documents_are_compressed(spark, smallest, scratch):
+    orders = documents.export_order_documents(spark, smallest, f"{scratch}/orders")
+    names = [f for f in os.listdir(f"{scratch}/orders") if f.startswith("part-")]
+    assert names and all(f.endswith(".json.gz") for f in names)
+    assert spark.read.json(f"{scratch}/orders").count() == orders.count()
