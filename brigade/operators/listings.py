@@ -264,7 +264,7 @@ def ingredient_demand(order_item: DataFrame, menu_dish: DataFrame, ingredient: D
     """Order lines expanded through recipes: one row per line and ingredient, needing
     the line's quantity (one unit per portion). With `ids` (order_id), only those orders."""
     order_item = only(order_item, ids, "order_id")
-    lines = distinct_lines(order_item).filter(F.col("quantity") >= 1)
+    lines = distinct_lines(order_item, by_order=True).filter(F.col("quantity") >= 1)
     names = ingredient.select("ingredient_id", F.col("name").alias("ingredient_name"))
     return (
         lines.join(recipe_bridge(menu_dish, ingredient), "dish_id")
