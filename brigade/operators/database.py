@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brigade.functions.text import fold
+from brigade.operators.common import spread
 from brigade.operators.quality import row_rules
 
 REFUSED = "refused"
@@ -63,7 +64,7 @@ def candidates(name: str, exports: dict[str, DataFrame]) -> DataFrame:
         key, *rest = target.columns
         lowest = F.min(F.struct(source.columns[0], *rest)).alias("lowest")
         return source.groupBy(key).agg(lowest).select(key, *(f"lowest.{c}" for c in rest))
-    rows = source.distinct()
+    rows = spread(source, source.columns[0]).distinct()
     return (rows.where("stock_quantity is not null") if name == "inventory" else rows).select(*target.columns)
 
 

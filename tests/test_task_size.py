@@ -30,6 +30,10 @@ def test_ingredient_demand(tables):
     assert in_ten_parts(listings.ingredient_demand(tables["order_item"], tables["menu_dish"], tables["ingredient"]))
 
 
+def test_database_tables(tables):
+    assert in_ten_parts(database.candidates("order_item", tables))
+
+
 def test_order_documents_are_compressed(spark, smallest, scratch):
     orders = documents.export_order_documents(spark, smallest, f"{scratch}/orders")
     names = [f for f in os.listdir(f"{scratch}/orders") if f.startswith("part-")]
