@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brigade.functions.text import fold
+from brigade.operators.common import spread
 from brigade.runtime import materialize
 from brigade.sources.schemas import SCHEMAS, STORED_TABLES, primary_key
 
@@ -137,9 +138,11 @@ def check_unique_keys(tables: dict, nulls_distinct: bool = True) -> DataFrame:
     parts = []
     for table, column in keys:
         values = _key_values(tables, table, column)
-        if nulls_distinct:
-            values = values.filter(F.col("key_value").isNotNull())
-        counted = values.groupBy("key_value").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+        count = F.count(F.lit(1)).alias("n")
+        counted = spread(values.filter(F.col("key_value").isNotNull()), "key_value").groupBy("key_value").agg(count)
+        if not nulls_distinct:  # counted where they are, as they would all go to one task
+            counted = counted.unionByName(values.filter(F.col("key_value").isNull()).groupBy("key_value").agg(count))
+        counted = counted.filter(F.col("n") > 1)
         parts.append(counted.select(
             F.lit(table).alias("table_name"), F.lit(column).alias("key_name"), "key_value", "n"
         ))
@@ -169,14 +172,14 @@ def clean_tables(tables: dict, target: str) -> DataFrame:
     for table in STORED_TABLES:
         raw = tables[table]
         key = primary_key(table)
-        distinct_rows = raw.distinct()
+        distinct_rows = spread(raw, key).distinct()
         shared = distinct_rows.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1) \
             .select(key, F.lit(True).alias("_shared"))
-        rules = flagged.filter(F.col("table_name") == table).select(F.col("row_key").alias("_row_key"), "rules")
+        rules = flagged.filter(F.col("table_name") == table).select(
+            F.col("row_key").cast(raw.schema[key].dataType).alias(key), "rules")
         own_rule = F.array(F.struct(F.lit(key).alias("column_name"), F.lit("primary_key").alias("rule")))
         marked = (
-            distinct_rows.withColumn("_row_key", F.col(key).cast("string"))
-            .join(rules, "_row_key", "left")
+            distinct_rows.join(rules, key, "left")
             .join(shared, key, "left")
             .withColumn("rules", F.when(
                 F.coalesce("_shared", F.lit(False)),

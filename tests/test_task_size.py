@@ -30,10 +30,21 @@ def test_ingredient_demand(tables):
     assert in_ten_parts(listings.ingredient_demand(tables["order_item"], tables["menu_dish"], tables["ingredient"]))
 
 
+@pytest.mark.parametrize("nulls_distinct", [True, False])
+def test_unique_keys(tables, nulls_distinct):
+    assert in_ten_parts(quality.check_unique_keys(tables, nulls_distinct))
+
+
 def test_database_tables(tables):
     assert in_ten_parts(database.candidates("order_item", tables))
 
 
+def test_cleaned_tables(tables, scratch):
+    quality.clean_tables(tables, f"{scratch}/clean")
+    parts = [f for _, _, files in os.walk(f"{scratch}/clean/order_item") for f in files if f.endswith(".parquet")]
+    assert len(parts) >= 5
+
+
 def test_order_documents_are_compressed(spark, smallest, scratch):
     orders = documents.export_order_documents(spark, smallest, f"{scratch}/orders")
     names = [f for f in os.listdir(f"{scratch}/orders") if f.startswith("part-")]
