@@ -2,9 +2,12 @@
 stopped at any seq and resumed gives the same outcomes."""
 
 import os
+import threading
 
 import pyarrow.parquet as pq
+import pytest
 
+from brigade.operators import replay
 from brigade.operators import requests as Rq
 from brigade.plans import writes
 from brigade.sources.schemas import STORED_TABLES
@@ -34,3 +37,19 @@ def test_replay_matches_sequential_model_and_resumes(spark, scratch):
     resumed = {r.seq: (r.status, r.new_id)
                for r in writes.resume_log(spark, location, f"{scratch}/stopped", f"{scratch}/resumed").collect()}
     assert resumed == full
+
+
+def test_jobs_that_need_nothing_of_each_other_run_at_the_same_time(spark, smallest, monkeypatch):
+    class Met(Exception):
+        pass
+
+    both = threading.Barrier(2)
+
+    def meet(*_):
+        both.wait(timeout=60)
+        raise Met
+
+    monkeypatch.setattr(replay.W, "register_admins", meet)
+    monkeypatch.setattr(replay.W, "assign_shifts", meet)
+    with pytest.raises(Met):
+        writes.apply_request_log(spark, smallest)
