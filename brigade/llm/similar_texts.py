@@ -38,8 +38,9 @@ from brigade.runtime import materialize
 PART_ROWS = 20_000       # texts of one shared word that are compared in one task
 PART_SHINGLES = 3_000_000
 LINKS = 10_000           # links that a task passes on at once
-COMMON_SAMPLE = 5_000    # texts from which common shingles are taken
 COMMON_SHARE = 100       # common: in at least one of so many texts
+COMMON_LEAST = 50        # and in no fewer texts than these
+COUNTED = 2_000_000      # shingles that a task counts at once
 
 
 @dataclass(frozen=True)
@@ -117,20 +118,35 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """Shingles that at least one in COMMON_SHARE texts have, judged by some thousand texts.
+    """Shingles that at least one in COMMON_SHARE texts have, counted over all texts.
 
-    At most COMMON_SHARE times the mean number of shingles can be that common.
+    Copies within a task count once. A task counts COUNTED shingles at a time and passes on no counts below
+    a quarter of that share, so only a shingle near the limit can be missed. At most COMMON_SHARE times the
+    mean number of shingles can be that common.
     """
-    step = max(1, docs.count() // COMMON_SAMPLE)
+    least = max(COMMON_LEAST, docs.count() // COMMON_SHARE)
+
+    def frequent(sets):
+        shingle, n = np.unique(np.concatenate(sets), return_counts=True)
+        often = (n > 1) & (4 * COMMON_SHARE * n >= len(sets))
+        return pa.record_batch([pa.array(shingle[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
     def each(batches):
+        seen, sets, waiting = set(), [], 0
         for batch in batches:
-            found = np.concatenate([np.empty(0, np.uint64), *shingle_sets(batch.column(0), width)])
-            yield pa.record_batch([pa.array(found.view(np.int64))], ["shingle"])
-
-    some = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(step)) == 0).mapInArrow(each, "shingle long")
-    least = max(20, COMMON_SAMPLE // COMMON_SHARE)
-    rows = some.groupBy("shingle").count().where(F.col("count") >= least).select("shingle").toPandas()
+            for found in shingle_sets(batch.column(0), width):
+                if len(found) and (node := int(found.sum())) not in seen:
+                    seen.add(node)
+                    sets.append(found)
+                    waiting += len(found)
+                if waiting >= COUNTED:
+                    yield frequent(sets)
+                    sets, waiting = [], 0
+        if sets:
+            yield frequent(sets)
+
+    counts = docs.select("text").mapInArrow(each, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    rows = counts.where(F.col("n") >= least).select("shingle").toPandas()
     return np.sort(rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brigade.functions.components import connect
-from brigade.llm.similar_texts import Likeness, keep_one_of_each, similar_texts
+from brigade.llm.similar_texts import common_shingles, Likeness, keep_one_of_each, similar_texts
 from tests.llm.conftest import ODD
 
 
@@ -60,3 +60,11 @@ def test_components_of_a_long_path(spark):
     rows = connect(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r["node"]: r["root"] for r in rows} == {n: 0 for n in range(41)} | {100: 100, 101: 100, 102: 100}
     assert len(rows) == 44
+
+
+def test_common_shingles_are_counted_over_all_texts(spark):
+    # made-up texts: one phrase stands in 200 of 12,000, twenty others in 108 each, just below one in a hundred
+    phrases = [0] * 200 + [k for k in range(1, 21) for _ in range(108)]
+    texts = [(i, f"phrase{phrases[i]} one two a{i} b{i}" if i < len(phrases) else f"a{i} b{i} c{i} d{i}") for i in range(12_000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert len(common_shingles(docs, 3)) == 1
