@@ -7,7 +7,7 @@ import threading
 import pyarrow.parquet as pq
 import pytest
 
-from brigade.operators import replay
+from brigade.operators import commands
 from brigade.operators import requests as Rq
 from brigade.plans import writes
 from brigade.sources.schemas import STORED_TABLES
@@ -39,7 +39,11 @@ def test_replay_matches_sequential_model_and_resumes(spark, scratch):
     assert resumed == full
 
 
-def test_jobs_that_need_nothing_of_each_other_run_at_the_same_time(spark, smallest, monkeypatch):
+@pytest.mark.parametrize("query, jobs", [
+    (writes.apply_request_log, ("register_admins", "assign_shifts")),
+    (writes.transaction_log, ("place_orders", "assign_shifts")),
+])
+def test_jobs_that_need_nothing_of_each_other_run_at_the_same_time(spark, smallest, monkeypatch, query, jobs):
     class Met(Exception):
         pass
 
@@ -49,7 +53,7 @@ def test_jobs_that_need_nothing_of_each_other_run_at_the_same_time(spark, smalle
         both.wait(timeout=60)
         raise Met
 
-    monkeypatch.setattr(replay.W, "register_admins", meet)
-    monkeypatch.setattr(replay.W, "assign_shifts", meet)
+    for job in jobs:
+        monkeypatch.setattr(commands, job, meet)
     with pytest.raises(Met):
-        writes.apply_request_log(spark, smallest)
+        query(spark, smallest)
