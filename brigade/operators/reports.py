@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brigade.operators.common import countable_lines, line_values, only, recipe_bridge
+from brigade.operators.common import countable_lines, line_values, only, recipe_bridge, spread
 
 MONEY_SUM = "decimal(20,2)"
 VALUE_SUM = "decimal(31,2)"
@@ -219,7 +219,7 @@ def order_totals(guest_order: DataFrame, order_item: DataFrame, menu_dish: DataF
 def payment_reconciliation(guest_order: DataFrame, order_item: DataFrame, menu_dish: DataFrame,
                            payment: DataFrame) -> DataFrame:
     """Each paid order: how many payments, what was paid and the current total."""
-    paid = payment.groupBy("order_id").agg(
+    paid = spread(payment, "order_id").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payment_count"),
         F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY_SUM).alias("paid"),
     )

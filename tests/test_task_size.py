@@ -1,6 +1,7 @@
 """Grouping by keys that seldom repeat takes more tasks, not larger ones, when a table grows."""
 
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -26,6 +27,12 @@ def test_order_totals(tables):
     assert in_ten_parts(reports.order_totals(tables["guest_order"], tables["order_item"], tables["menu_dish"]))
 
 
+@pytest.mark.parametrize("report", [reports.payment_reconciliation])
+def test_payments(spark, tables, report):
+    payment = table(spark, "payment", [(i, i, Decimal(1), "Cash") for i in range(100)])
+    assert in_ten_parts(report(tables["guest_order"], table(spark, "order_item", []), tables["menu_dish"], payment))
+
+
 def test_ingredient_demand(tables):
     assert in_ten_parts(listings.ingredient_demand(tables["order_item"], tables["menu_dish"], tables["ingredient"]))
 
