@@ -335,7 +335,7 @@ def dish_income(guest_order: DataFrame, order_item: DataFrame, menu_dish: DataFr
     dishes = lines.groupBy("order_id", "dish_id").agg(
         F.sum("quantity").alias("portions"), F.sum(F.col("quantity") * F.col("price")).cast("double").alias("value"))
     totals = dishes.groupBy("order_id").agg(F.sum("value").alias("total"))
-    paid = payment.groupBy("order_id").agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("paid"))
+    paid = spread(payment, "order_id").groupBy("order_id").agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("paid"))
     month = F.trunc(F.to_date("order_time"), "month").alias("month")
     shares = guest_order.select("order_id", month).join(paid, "order_id").join(dishes.join(totals, "order_id"), "order_id", "left")
     share = F.coalesce(F.col("paid") * F.col("value") / F.col("total"), F.col("paid"))

@@ -27,7 +27,7 @@ def test_order_totals(tables):
     assert in_ten_parts(reports.order_totals(tables["guest_order"], tables["order_item"], tables["menu_dish"]))
 
 
-@pytest.mark.parametrize("report", [reports.payment_reconciliation])
+@pytest.mark.parametrize("report", [reports.payment_reconciliation, reports.dish_income])
 def test_payments(spark, tables, report):
     payment = table(spark, "payment", [(i, i, Decimal(1), "Cash") for i in range(100)])
     assert in_ten_parts(report(tables["guest_order"], table(spark, "order_item", []), tables["menu_dish"], payment))
