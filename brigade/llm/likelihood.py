@@ -10,6 +10,8 @@ are dealt out by hash, and the tasks that count them send back one sum per text.
 which are common; it decides the way that a count takes, not its value.
 """
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -26,6 +28,7 @@ PRIOR = 5.0              # a word or pair expected less often than this says lit
 COMMON = 1 << 18         # words and pairs whose ratios are sent to every task
 COMMON_SAMPLE = 5_000    # texts from which they are taken
 PART_GRAMS = 4_000_000   # other words and pairs counted in one task
+TURNS = 2                # the parts are counted in so many turns, so that a shuffle holds only some of them
 UNIT = 1 << 24           # ratios are added up as whole numbers of 1 / UNIT, so that order does not matter
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
@@ -118,16 +121,18 @@ def count_common(docs: DataFrame, common: np.ndarray) -> np.ndarray:
 
 def rare_sums(docs: DataFrame, common, share: float, parts: int) -> DataFrame:
     """Per `key` of `docs`: rare_total, the ratios in UNITs of all words and pairs not in `common`, and their number rare_n."""
-    def deal(batches):
+    def deal(batches, turn):
         for batch in batches:
             keys = batch.column("key").to_numpy()
             good = batch.column("trusted").to_numpy(zero_copy_only=False)
             for block in word_blocks(batch.column("text"), lower=False):
                 found, text = grams(block)
-                rare = places(common.value, found) == len(common.value)
-                found, text = found[rare], text[rare]
+                place, of_turn = np.divmod(((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64), TURNS)
+                now = np.flatnonzero(of_turn == turn)
+                now = now[places(common.value, found[now]) == len(common.value)]
+                found, text = found[now], text[now]
                 # by part, then by text
-                own = ((found >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64) * len(block) + text
+                own = place[now] * len(block) + text
                 order = np.argsort(own, kind="stable")
                 found, own = found[order], own[order]
                 run = np.flatnonzero(np.diff(own, prepend=-1))
@@ -150,9 +155,14 @@ def rare_sums(docs: DataFrame, common, share: float, parts: int) -> DataFrame:
         total = np.add.reduceat(units(whole, good, share)[which], np.cumsum(n) - n)
         yield pa.record_batch([pa.array(keys), pa.array(total), pa.array(n, pa.int64())], ["key", "total", "n"])
 
-    dealt = docs.select("key", "text", "trusted").mapInArrow(deal, "part int, grams binary, keys binary, n binary, good binary")
-    return (dealt.repartitionById(parts, "part").mapInArrow(weigh, "key long, total long, n long")
-            .groupBy("key").agg(F.sum("total").alias("rare_total"), F.sum("n").alias("rare_n")))
+    def counted(turn):
+        dealt = docs.select("key", "text", "trusted").mapInArrow(
+            lambda batches: deal(batches, turn), "part int, grams binary, keys binary, n binary, good binary")
+        return materialize(dealt.repartitionById(-(-parts // TURNS), "part").mapInArrow(weigh, "key long, total long, n long")
+                           .groupBy("key").agg(F.sum("total").alias("rare_total"), F.sum("n").alias("rare_n")))
+
+    turns = reduce(DataFrame.unionByName, [counted(turn) for turn in range(TURNS)])
+    return turns.groupBy("key").agg(F.sum("rare_total").alias("rare_total"), F.sum("rare_n").alias("rare_n"))
 
 
 def score_texts(docs: DataFrame, trusted: DataFrame, least: float = LEAST_RATIO, most_common: int = COMMON,

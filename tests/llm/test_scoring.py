@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from brigade.llm import likelihood
 from brigade.llm.likelihood import score_texts
 from brigade.llm.rule_ensemble import score_quality
 from brigade.llm.toxicity import score_toxicity, train
@@ -91,3 +92,12 @@ def test_all_trusted_texts_count(spark):
     docs = spark.range(20_050).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), "id").alias("text"))
     # with the whole corpus trusted, no word is more frequent in trusted texts
     assert score_texts(docs, docs).where("likelihood_ratio <> 0").count() == 0
+
+
+def test_rare_words_are_counted_in_turns(documents, prose, monkeypatch):
+    stored, store = [], likelihood.materialize
+    monkeypatch.setattr(likelihood, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    docs = documents([prose(300, n) for n in range(20)])
+    score_texts(docs, docs.where("doc_id < 4"))
+    dealt = [df.agg(F.sum("rare_n")).first()[0] for df in stored if "rare_n" in df.columns]
+    assert len(dealt) > 1 and max(dealt) < 0.6 * sum(dealt)
